@@ -79,16 +79,19 @@ def one_based_turn_index(c: str = "turn_index"):
     return (F.col(c) + F.lit(1)).alias("turn_index")
 
 
-def conversation_turns(staging: DataFrame) -> DataFrame:
-    """One flat row per staged turn; the nested arrays and load columns are dropped."""
-    return staging.select(*[one_based_turn_index() if c == "turn_index" else F.col(c) for c in TURN_COLUMNS])
+def conversation_turns(staging: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One flat row per staged turn; the nested arrays and load columns are dropped.
+
+    ``carry`` keeps extra staging columns (such as ``loaded_at``) at the end.
+    """
+    return staging.select(*[one_based_turn_index() if c == "turn_index" else F.col(c) for c in TURN_COLUMNS], *carry)
 
 
-def node_evals(staging: DataFrame, extra_flags: tuple[str, ...] = ()) -> DataFrame:
+def node_evals(staging: DataFrame, extra_flags: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per evaluation element, carrying its turn's key, start and version.
 
     NULL or empty arrays give no rows (inner unnest). ``extra_flags`` appends element
-    flags that the standard fact leaves out.
+    flags that the standard fact leaves out; ``carry`` keeps extra staging columns.
     """
     exploded = staging.select(
         "run_id",
@@ -96,24 +99,32 @@ def node_evals(staging: DataFrame, extra_flags: tuple[str, ...] = ()) -> DataFra
         one_based_turn_index(),
         "timestamp_start",
         "graph_version",
+        *carry,
         F.explode("evaluations").alias("e"),
     )
     fields = [c for c in NODE_EVAL_COLUMNS[5:]] + list(extra_flags)
     return exploded.select(
-        "run_id", "thread_id", "turn_index", "timestamp_start", "graph_version", *[F.col(f"e.{f}").alias(f) for f in fields]
+        "run_id",
+        "thread_id",
+        "turn_index",
+        "timestamp_start",
+        "graph_version",
+        *[F.col(f"e.{f}").alias(f) for f in fields],
+        *carry,
     )
 
 
-def retrieved_docs(staging: DataFrame, with_position: bool = False) -> DataFrame:
+def retrieved_docs(staging: DataFrame, with_position: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per retrieved passage with its metadata flattened into columns.
 
-    ``with_position`` adds the 1-based rank of the passage in the turn's result list.
+    ``with_position`` adds the 1-based rank of the passage in the turn's result list;
+    ``carry`` keeps extra staging columns.
     """
     if with_position:
         gen = F.posexplode("retrieved_docs").alias("pos", "d")
     else:
         gen = F.explode("retrieved_docs").alias("d")
-    exploded = staging.select("run_id", "thread_id", one_based_turn_index(), "graph_version", "timestamp_start", gen)
+    exploded = staging.select("run_id", "thread_id", one_based_turn_index(), "graph_version", "timestamp_start", *carry, gen)
     cols = [
         "run_id",
         "thread_id",
@@ -125,7 +136,7 @@ def retrieved_docs(staging: DataFrame, with_position: bool = False) -> DataFrame
     ] + [F.col(f"d.metadata.{f}").alias(f"doc_metadata_{f}") for f in DOC_METADATA_FIELDS]
     if with_position:
         cols.append((F.col("pos") + F.lit(1)).cast("int").alias("position"))
-    return exploded.select(*cols)
+    return exploded.select(*cols, *carry)
 
 
 def staged_lists(staging: DataFrame) -> DataFrame:

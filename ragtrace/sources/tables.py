@@ -8,6 +8,7 @@ only the days they touch.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,3 +88,34 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def drop_partitions(spark: SparkSession, path: str, data_schema_of: DataFrame, part_col: str, values: list) -> None:
+    """Empty the given partitions of a partitioned Parquet table with Spark SQL.
+
+    A dynamic-overwrite write leaves a partition untouched when the new data has no row
+    for it, so partitions that a merge empties are cleared with a static
+    ``INSERT OVERWRITE ... PARTITION`` of no rows, which makes Spark remove their files.
+    """
+    if not values:
+        return
+    name = f"ragtrace_tmp_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in data_schema_of.schema.fields if f.name != part_col]
+    part_type = data_schema_of.schema[part_col].dataType.simpleString()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols) + f", `{part_col}` {part_type}"
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{part_col}`) "
+        f"LOCATION '{path}' OPTIONS (partitionOverwriteMode 'static')"
+    )
+    try:
+        for v in values:
+            literal = "NULL" if v is None else f"{part_type.upper()} '{v}'"
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{part_col}` = {literal}) SELECT {nulls} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
