@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,9 +126,6 @@ def query_topic_clusters(staging: DataFrame, topics: int = 12, seed: int = 7, vo
     clustered with k-means (Spark ML, distributed); each turn then inherits its
     question's topic. A topic is labelled by its most frequent question.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import HashingTF, IDF, Normalizer
-
     q = normalized_queries(staging, "graph_version", "graph_latency_ms", "evaluations")
     distinct_q = q.select("normalized_query").distinct().withColumn("words", F.split("normalized_query", " "))
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=vocabulary).transform(distinct_q)

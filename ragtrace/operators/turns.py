@@ -414,7 +414,7 @@ def latency_anomaly_days(
     w = Window.partitionBy("graph_version").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
     prior = daily.withColumn("_prior", F.array_sort(F.collect_list("p90").over(w)))
     k = F.size("_prior")
-    median = F.element_at("_prior", F.floor((k + F.lit(1)) / F.lit(2)).cast("int"))
+    median = F.try_element_at(F.col("_prior"), F.floor((k + F.lit(1)) / F.lit(2)).cast("int"))
     scored = prior.select(
         "graph_version",
         "day",

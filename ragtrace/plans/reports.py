@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ragtrace.operators import evaluations, facts, loads, query_text, retrieval, turns
+from ragtrace.operators import classifier, evaluations, facts, loads, query_text, retrieval, turns
 from ragtrace.sources.tables import read_named
 
 STAGING = "turn_log"
@@ -277,3 +277,12 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per turn key, the most recently loaded."""
     return loads.dedupe_turns(_staging(spark, data_dir))
+
+
+# Prediction
+
+
+def success_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each later RAG answer passes its evaluation, from a model trained
+    on earlier turns' retrieval and turn signals."""
+    return classifier.success_classifier(_staging(spark, data_dir))
