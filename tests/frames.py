@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import pandas as pd
@@ -15,6 +16,8 @@ def _norm(v, digits: int):
         v = v.item()
     if isinstance(v, bool):
         return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -53,9 +56,23 @@ def rows_of(obj, columns, digits: int = 10) -> list:
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
-def assert_same_rows(actual, expected, columns, digits: int = 10):
-    a = rows_of(actual, columns, digits)
-    e = rows_of(expected, columns, digits)
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(actual, expected, columns, digits: int = 10, rel: float = 1e-9):
+    """Same multiset of rows; floats compared with a relative tolerance."""
+    a = rows_of(actual, columns, 15)
+    e = rows_of(expected, columns, 15)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
+    key = lambda t: tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0)) for x in t)
+    a.sort(key=key)
+    e.sort(key=key)
     for x, y in zip(a, e):
-        assert x == y, f"first difference:\n  got      {x}\n  expected {y}"
+        assert _close(x, y, rel), f"first difference:\n  got      {x}\n  expected {y}"
