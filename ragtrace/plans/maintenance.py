@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,18 +203,24 @@ def refresh_incremental(
     needed = set(facts_to_refresh) | {MART_SOURCES[m][0] for m in marts_to_refresh}
     fact_names = tuple(f for f in FACT_TABLES if f in needed)
     done = processed_through(spark, wh)
-    pending = staging.select("loaded_at").distinct()
-    if done is not None:
-        pending = pending.where(F.col("loaded_at") > F.lit(done))
-    # One value per load: the schedule of pending loads is small.
-    pending_loads = [r[0] for r in pending.orderBy("loaded_at").collect()]
-    step = loads_per_batch or max(len(pending_loads), 1)
-    for i in range(0, len(pending_loads), step):
-        chunk = pending_loads[i : i + step]
-        lo, hi = chunk[0], chunk[-1]
-        batch = staging.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") <= F.lit(hi)))
-        loads = incremental.number_loads(batch).checkpoint(eager=True)
+    pending = staging if done is None else staging.where(F.col("loaded_at") > F.lit(done))
+    if loads_per_batch is None:
+        batches = [pending]
+    else:
+        # One value per load: the schedule of pending loads is small.
+        order = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        batches = [
+            pending.where(F.col("loaded_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+            for chunk in (order[i : i + loads_per_batch] for i in range(0, len(order), loads_per_batch))
+        ]
+    for batch in batches:
+        # One row per load; kept for the batch (recomputed from staging if a block is lost).
+        loads = incremental.number_loads(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        if loads.isEmpty():
+            loads.unpersist()
+            continue
         apply_batch(spark, wh, batch, loads, fact_names, tuple(marts_to_refresh))
+        loads.unpersist()
     return tables(spark, wh)
 
 
