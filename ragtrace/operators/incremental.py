@@ -74,25 +74,33 @@ class FactVersions:
         return self.rows.where(F.col(VALID_FROM) > 0).select(*keys).distinct()
 
 
-def fact_versions(
+@dataclass(frozen=True)
+class Accepted:
+    """Rows of a batch that pass the high-water rule, with their load number, and the
+    mark before and after each load."""
+
+    rows: DataFrame
+    marks: DataFrame
+
+
+def accept(
     batch_rows: DataFrame,
     loads: DataFrame,
-    keys: Sequence[str],
-    existing: DataFrame | None = None,
+    start_mark: DataFrame | None = None,
     ts_col: str = "timestamp_start",
-) -> FactVersions:
-    """Replay a batch of loads against a fact.
+) -> Accepted:
+    """Apply the strict high-water rule load by load.
 
     ``batch_rows`` are the fact rows each pending load would produce, with ``loaded_at``;
-    ``existing`` is the fact before the batch (None when it does not exist yet).
+    ``start_mark`` is a one-row frame holding the fact's greatest ``ts_col`` before the
+    batch (column ``_load_max``; None or a NULL value while the fact has no dated row).
     """
-    keys = list(keys)
     numbered = batch_rows.join(F.broadcast(loads), LOAD)  # loads: one row per load
     per_load = numbered.groupBy(ORD).agg(F.max(ts_col).alias("_load_max"))
     per_load = loads.select(ORD).join(per_load, ORD, "left")
-    if existing is not None:
+    if start_mark is not None:
         # The fact before the batch acts as load 0: its greatest start is the first mark.
-        per_load = per_load.unionByName(existing.agg(F.lit(0).cast("long").alias(ORD), F.max(ts_col).alias("_load_max")))
+        per_load = per_load.unionByName(start_mark.select(F.lit(0).cast("long").alias(ORD), "_load_max"))
     before = Window.orderBy(ORD).rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.orderBy(ORD).rowsBetween(Window.unboundedPreceding, 0)
     # One row per load.
@@ -105,13 +113,24 @@ def fact_versions(
     accepted = numbered.join(F.broadcast(marks.select(ORD, "mark_before")), ORD).where(
         F.col("mark_before").isNull() | (ts > F.col("mark_before"))
     ).drop("mark_before")
+    return Accepted(accepted, marks)
+
+
+def fact_versions(accepted: Accepted, keys: Sequence[str], existing: DataFrame | None = None) -> FactVersions:
+    """Tag accepted rows and existing fact rows with the loads between which they are
+    part of the fact.
 
+    ``existing`` holds the rows of the fact before the batch that the batch can touch:
+    at least every row whose key the batch writes, and every row of each day the caller
+    will rewrite or re-aggregate. Rows not given are simply left alone.
+    """
+    keys = list(keys)
     # Next load that writes the same key: per (key, load) first, so a key repeated in many
     # rows is collapsed by partial aggregation before the per-key window.
-    key_loads = accepted.groupBy(*keys, ORD).agg(F.lit(1).alias("_x")).drop("_x")
+    key_loads = accepted.rows.groupBy(*keys, ORD).agg(F.lit(1).alias("_x")).drop("_x")
     by_key = Window.partitionBy(*keys).orderBy(ORD)
     key_loads = key_loads.withColumn(VALID_TO, F.coalesce(F.lead(ORD).over(by_key), F.lit(NEVER)))
-    versions = join_on_keys(accepted, key_loads, keys + [ORD], "inner")
+    versions = join_on_keys(accepted.rows, key_loads, keys + [ORD], "inner")
     versions = versions.withColumnRenamed(ORD, VALID_FROM).drop(LOAD)
 
     if existing is not None:
@@ -122,7 +141,7 @@ def fact_versions(
             F.coalesce(F.col(VALID_TO), F.lit(NEVER)).cast("long").alias(VALID_TO),
         )
         versions = old.unionByName(versions, allowMissingColumns=True)
-    return FactVersions(versions, marks)
+    return FactVersions(versions, accepted.marks)
 
 
 @dataclass(frozen=True)

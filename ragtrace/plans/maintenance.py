@@ -14,6 +14,8 @@ only on the dates of the groups they recompute.
 
 from __future__ import annotations
 
+import datetime
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,6 +39,7 @@ from ragtrace.sources.tables import (
 )
 
 LEDGER = "_processed_loads"
+_DAY_DIR = re.compile(r"/start_day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
 
 # Upsert key of each fact: the turn key, plus the node for evaluations.
 FACT_KEYS = {
@@ -157,6 +160,91 @@ def processed_through(spark: SparkSession, wh: Warehouse):
     return read_table(spark, wh.path(LEDGER)).agg(F.max("loaded_at")).first()[0]
 
 
+def fact_days(spark: SparkSession, path: str) -> list[datetime.date]:
+    """Dated day partitions of a fact, from its file listing (no data is read)."""
+    days = set()
+    for f in spark.read.parquet(path).inputFiles():
+        m = _DAY_DIR.search(f)
+        if m:
+            days.add(datetime.date.fromisoformat(m.group(1)))
+    return sorted(days)
+
+
+def start_mark(spark: SparkSession, path: str) -> DataFrame:
+    """One-row frame with the fact's greatest start, read from its newest day partition."""
+    days = fact_days(spark, path)
+    if not days:
+        return spark.range(1).select(F.lit(None).cast("timestamp").alias("_load_max"))
+    newest = read_table(spark, path).where(F.col(FACT_PARTITION) == F.lit(days[-1].isoformat()).cast("date"))
+    return newest.agg(F.max("timestamp_start").alias("_load_max"))
+
+
+EVERYTHING = "everything"
+
+
+def lookback_floor(spark: SparkSession, wh: Warehouse, mart: str):
+    """Earliest date the mart's next refresh can recompute: its latest date minus the
+    lookback, or ``EVERYTHING`` when the mart has not been built (or holds no date)."""
+    existing = _existing_mart(spark, wh, mart)
+    if existing is None:
+        return EVERYTHING
+    latest = existing.agg(F.max(MART_LAYOUT[mart][0])).first()[0]
+    if latest is None:
+        return EVERYTHING
+    return latest - datetime.timedelta(days=MART_SOURCES[mart][1].lookback_days)
+
+
+def touched_rows(
+    spark: SparkSession,
+    path: str,
+    accepted: incremental.Accepted,
+    keys: tuple[str, ...],
+    day_floor=None,
+    evaluated_floor=None,
+) -> DataFrame:
+    """Rows of an existing fact that a batch can change or re-aggregate.
+
+    These are the rows of every day that holds a key the batch writes or that receives
+    new rows, plus rows dated on or after ``day_floor`` (by start day, pruning partitions)
+    or evaluated on or after ``evaluated_floor`` (by evaluation timestamp, pushed down to
+    the Parquet scan). Finding the days of written keys scans only the key columns.
+    """
+    fact = read_table(spark, path)
+    if EVERYTHING in (day_floor, evaluated_floor):
+        return fact.drop(FACT_PARTITION)
+    written = accepted.rows.select(*keys).distinct()
+    key_days = join_on_keys(fact.select(*keys, FACT_PARTITION), written, list(keys), "left_semi").select(FACT_PARTITION)
+    new_days = accepted.rows.select(utc_date("timestamp_start").alias(FACT_PARTITION))
+    # Days of a batch: a calendar-sized list.
+    days = [r[0] for r in key_days.union(new_days).distinct().collect()]
+    dated = [d.isoformat() for d in days if d is not None]
+    cond = F.col(FACT_PARTITION).isin([F.lit(d).cast("date") for d in dated]) if dated else F.lit(False)
+    if None in days:
+        cond = cond | F.col(FACT_PARTITION).isNull()
+    if day_floor is not None:
+        cond = cond | (F.col(FACT_PARTITION) >= F.lit(day_floor.isoformat()).cast("date"))
+    if evaluated_floor is not None:
+        cond = cond | (F.col("timestamp") >= F.lit(f"{evaluated_floor.isoformat()}T00:00:00Z").cast("timestamp"))
+    return fact.where(cond).drop(FACT_PARTITION)
+
+
+def _floors(spark: SparkSession, wh: Warehouse, fact: str, mart_names: tuple[str, ...]):
+    """Lookback floors the refreshed marts impose on a fact: (by start day, by evaluation)."""
+
+    def combine(floors):
+        if not floors:
+            return None
+        return EVERYTHING if EVERYTHING in floors else min(floors)
+
+    by_day, by_evaluation = [], []
+    for mart in mart_names:
+        source, spec = MART_SOURCES[mart]
+        if source == fact:
+            target = by_evaluation if spec.date_col == "evaluation_date" else by_day
+            target.append(lookback_floor(spark, wh, mart))
+    return combine(by_day), combine(by_evaluation)
+
+
 def apply_batch(
     spark: SparkSession,
     wh: Warehouse,
@@ -165,14 +253,25 @@ def apply_batch(
     fact_names: tuple[str, ...] = FACT_TABLES,
     mart_names: tuple[str, ...] = MART_TABLES,
 ) -> None:
-    """Apply one batch of staging loads to the facts, then to the marts built on them."""
+    """Apply one batch of staging loads to the facts, then to the marts built on them.
+
+    Only the rows of each fact that the batch can touch are read: the whole fact is
+    never scanned or shuffled.
+    """
     versions = {}
     for name in fact_names:
-        existing = _existing_fact(spark, wh, name)
-        v = incremental.fact_versions(_FACT_BUILDERS[name](batch), loads, FACT_KEYS[name], existing)
-        # Materialised once: the fact write and the mart refresh both read it.
-        v = incremental.FactVersions(v.rows.checkpoint(eager=True), v.marks)
-        versions[name] = v
+        path = wh.path(name)
+        existed = wh.has(spark, name)
+        accepted = incremental.accept(_FACT_BUILDERS[name](batch), loads, start_mark(spark, path) if existed else None)
+        # Read three times below (written keys, new days, versions): materialise once.
+        accepted = incremental.Accepted(accepted.rows.checkpoint(eager=True), accepted.marks)
+        existing = None
+        if existed:
+            day_floor, evaluated_floor = _floors(spark, wh, name, mart_names)
+            existing = touched_rows(spark, path, accepted, FACT_KEYS[name], day_floor, evaluated_floor)
+        v = incremental.fact_versions(accepted, FACT_KEYS[name], existing)
+        # Read by the fact write and the mart refresh.
+        versions[name] = incremental.FactVersions(v.rows.checkpoint(eager=True), v.marks)
     recomputed = {}
     for name in mart_names:
         source, spec = MART_SOURCES[name]
