@@ -149,7 +149,7 @@ def merge_mart(spark: SparkSession, wh: Warehouse, name: str, recomputed: DataFr
     kept = join_on_keys(existing, recomputed.select(*key), key, "left_anti")
     kept = kept.join(F.broadcast(dates), kept[date_col].eqNullSafe(dates[date_col]), "left_semi")
     out = kept.unionByName(recomputed).checkpoint(eager=True)
-    out = out.repartitionByRange(F.col(date_col), *[F.col(c) for c in cluster_by]).sortWithinPartitions(date_col, *cluster_by)
+    out = out.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by)
     overwrite_partitions(out, path, date_col)
 
 

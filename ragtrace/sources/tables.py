@@ -63,10 +63,11 @@ def read_fact(spark: SparkSession, path: str, columns: list[str] | tuple[str, ..
 
 
 def write_mart(df: DataFrame, path: str, date_col: str, cluster_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write a mart partitioned by its date and sorted by ``cluster_by`` within each day."""
-    out = df.repartitionByRange(F.col(date_col), *[F.col(c) for c in cluster_by]).sortWithinPartitions(
-        date_col, *cluster_by
-    )
+    """Write a mart partitioned by its date and sorted by ``cluster_by`` within each day.
+
+    A mart holds one row per group, so hashing rows to one task per date is enough.
+    """
+    out = df.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by)
     out.write.mode(mode).partitionBy(date_col).parquet(path)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -102,13 +102,14 @@ STATE_SCHEMA = T.StructType(
         T.StructField("graph_n", T.LongType()),
         T.StructField("max_total_latency_s", T.DoubleType()),
         T.StructField("dropped_rows", T.LongType()),
+        T.StructField("latest_start", T.TimestampType()),
     ]
 )
 _WINDOW_KEY = ["window_start", "window_end", "graph_version"]
 
 
-def _snapshot(spark: SparkSession, root: str, kind: str, batch_id: int) -> DataFrame | None:
-    path = f"{root}/{kind}/batch={batch_id}"
+def _snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    path = f"{root}/state/batch={batch_id}"
     return read_table(spark, path, merge_schema=False) if batch_id >= 0 and exists(spark, path) else None
 
 
@@ -117,17 +118,24 @@ def hourly_latency_batch(batch: DataFrame, batch_id: int, root: str, delay_hours
 
     The watermark of a micro-batch is the latest start seen in earlier micro-batches
     minus ``delay_hours``; a row whose hour ends at or before it is counted as dropped.
+    Each window's state keeps the latest start it has seen (dropped rows included), so
+    the latest start overall is the maximum over the state.
     """
     spark = batch.sparkSession
-    prev_state = _snapshot(spark, root, "state", batch_id - 1)
-    prev_mark_df = _snapshot(spark, root, "mark", batch_id - 1)
-    prev_mark = prev_mark_df.first()["max_start"] if prev_mark_df is not None else None
-    watermark = None if prev_mark is None else F.lit(prev_mark) - F.expr(f"INTERVAL {delay_hours} HOURS")
+    delay = F.expr(f"INTERVAL {delay_hours} HOURS")
+    prev_state = _snapshot(spark, root, batch_id - 1)
+    prev_mark = prev_state.agg(F.max("latest_start")).first()[0] if prev_state is not None else None
+    watermark = None if prev_mark is None else F.lit(prev_mark) - delay
 
     rows = batch.where(F.col("timestamp_start").isNotNull()).select(
-        F.window("timestamp_start", "1 hour").alias("w"), "graph_version", "graph_latency_ms", "total_latency_ms"
+        F.window("timestamp_start", "1 hour").alias("w"), "graph_version", "graph_latency_ms", "total_latency_ms", "timestamp_start"
     ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "graph_version", "graph_latency_ms", "total_latency_ms"
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "graph_version",
+        "graph_latency_ms",
+        "total_latency_ms",
+        "timestamp_start",
     )
     dropped = F.lit(False) if watermark is None else (F.col("window_end") <= watermark)
     folded = rows.groupBy(*_WINDOW_KEY).agg(
@@ -136,6 +144,7 @@ def hourly_latency_batch(batch: DataFrame, batch_id: int, root: str, delay_hours
         F.count(F.when(~dropped, F.col("graph_latency_ms"))).alias("graph_n"),
         F.max(F.when(~dropped, ms_to_seconds("total_latency_ms"))).alias("max_total_latency_s"),
         F.count(F.when(dropped, F.lit(1))).alias("dropped_rows"),
+        F.max("timestamp_start").alias("latest_start"),
     )
     if prev_state is not None:
         folded = prev_state.select(*STATE_SCHEMA.names).unionByName(folded)
@@ -145,16 +154,17 @@ def hourly_latency_batch(batch: DataFrame, batch_id: int, root: str, delay_hours
         F.sum("graph_n").alias("graph_n"),
         F.max("max_total_latency_s").alias("max_total_latency_s"),
         F.sum("dropped_rows").alias("dropped_rows"),
+        F.max("latest_start").alias("latest_start"),
     )
-    state.write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
-    batch_max = batch.agg(F.max("timestamp_start").alias("m")).first()["m"]
-    new_mark = max([m for m in (prev_mark, batch_max) if m is not None], default=None)
-    spark.createDataFrame([(new_mark,)], "max_start timestamp").write.mode("overwrite").parquet(f"{root}/mark/batch={batch_id}")
-    if new_mark is not None:
-        closes = F.col("window_end") <= (F.lit(new_mark) - F.expr(f"INTERVAL {delay_hours} HOURS"))
-        was_closed = F.lit(False) if watermark is None else (F.col("window_end") <= watermark)
-        emitted = state.where(closes & ~was_closed)
-        emitted.write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+    state_path = f"{root}/state/batch={batch_id}"
+    state.write.mode("overwrite").parquet(state_path)
+    # Windows the new watermark closes for the first time. One row per open hour and
+    # version: the state is small, so one window partition over it is cheap.
+    written = read_table(spark, state_path, merge_schema=False)
+    new_watermark = F.max("latest_start").over(Window.partitionBy()) - delay
+    closed_before = F.lit(False) if watermark is None else (F.col("window_end") <= watermark)
+    emitted = written.withColumn("_wm", new_watermark).where((F.col("window_end") <= F.col("_wm")) & ~closed_before)
+    emitted.drop("_wm").write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
 
 
 def hourly_latency_report(state: DataFrame) -> DataFrame:
@@ -183,4 +193,4 @@ def latest_hourly_state(spark: SparkSession, root: str) -> DataFrame:
     """Every window and version seen so far, from the last committed snapshot."""
     snapshots = read_table(spark, f"{root}/state", merge_schema=False)
     last = snapshots.agg(F.max("batch")).first()[0]
-    return hourly_latency_report(snapshots.where(F.col("batch") == F.lit(last)).drop("batch"))
+    return hourly_latency_report(snapshots.where(F.col("batch") == F.lit(last)).drop("batch", "latest_start"))
