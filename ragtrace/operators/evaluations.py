@@ -7,7 +7,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtrace.functions.columns import EVAL_FLAGS, count_true, pct, seconds_between, true_pct, utc_date, week_start
+from ragtrace.functions.columns import (
+    DEFAULT_PRICES,
+    EVAL_FLAGS,
+    count_true,
+    pct,
+    seconds_between,
+    true_pct,
+    utc_date,
+    week_start,
+)
 from ragtrace.operators.common import add_share, join_on_keys, unpivot_struct
 from ragtrace.operators.marts import success_rows
 from ragtrace.operators.quantiles import exact_percentiles
@@ -208,3 +217,30 @@ def evaluation_delay(staging: DataFrame) -> DataFrame:
     return join_on_keys(base, pcts, ["evaluator_name"]).select(
         "evaluator_name", "evaluations", "timed", "p50_s", "p90_s", "p99_s", "max_s", "negative", "next_day"
     )
+
+
+def evaluator_cost_daily(staging: DataFrame, prices=None) -> DataFrame:
+    """Token use and dollar cost of the evaluation calls themselves, per UTC day of the
+    evaluation, graph version and evaluator.
+
+    Each element's prompt and completion tokens are priced at the evaluation prices of
+    its turn's exact graph version; unpriced versions or a missing count give no cost.
+    """
+    prices = DEFAULT_PRICES if prices is None else prices
+    e = evaluation_elements(staging, "graph_version")
+    cost = None
+    for version, p in prices.items():
+        priced = F.col("prompt_tokens") / F.lit(1_000_000.0) * F.lit(p["eval_prompt"]) + F.col(
+            "completion_tokens"
+        ) / F.lit(1_000_000.0) * F.lit(p["eval_completion"])
+        cond = F.col("graph_version") == F.lit(version)
+        cost = F.when(cond, priced) if cost is None else cost.when(cond, priced)
+    e = e.select(utc_date("timestamp").alias("evaluation_date"), "graph_version", "evaluator_name", "prompt_tokens",
+                 "completion_tokens", cost.alias("_cost"))
+    return e.groupBy("evaluation_date", "graph_version", "evaluator_name").agg(
+        F.count(F.lit(1)).alias("evaluations"),
+        F.sum("prompt_tokens").alias("prompt_tokens"),
+        F.sum("completion_tokens").alias("completion_tokens"),
+        F.count("_cost").alias("priced_evaluations"),
+        F.sum("_cost").alias("eval_cost"),
+    )

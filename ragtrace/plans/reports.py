@@ -175,6 +175,11 @@ def evaluator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluations.evaluator_agreement(_staging(spark, data_dir))
 
 
+def evaluator_cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token use and cost of evaluation calls per day, version and evaluator."""
+    return evaluations.evaluator_cost_daily(_staging(spark, data_dir))
+
+
 def evaluation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between a turn's end and its evaluations, per evaluator."""
     return evaluations.evaluation_delay(_staging(spark, data_dir))
@@ -223,6 +228,11 @@ def retrieval_score_vs_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieval_score_vs_success(_staging(spark, data_dir))
 
 
+def retrieval_staleness_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of retrieved passages whose text differs from the current catalog text."""
+    return retrieval.retrieval_staleness_by_version(_staging(spark, data_dir), _catalog(spark, data_dir))
+
+
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language mix of retrieved documents per day and version."""
     return retrieval.language_mix(facts.retrieved_docs(_staging(spark, data_dir)))

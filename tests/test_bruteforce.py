@@ -331,3 +331,28 @@ def test_day_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(out[0]) >= "2026-03-01" and str(out[1]) <= "2026-03-31"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_retrieval_staleness_by_version(spark, folder):
+    st, cat = staged(folder), catalog(folder).set_index("doc_id")
+    ws = lambda s: " ".join(s.split())
+    acc = {}
+    for r in st.itertuples(index=False):
+        day = None if pd.isna(r.timestamp_start) else r.timestamp_start.tz_convert("UTC").date()
+        for d in r.retrieved_docs if r.retrieved_docs is not None else []:
+            d = d or {}
+            i, c = ((d.get("metadata") or {}).get("id")), d.get("content")
+            if i is None or c is None or i not in cat.index:
+                continue
+            a = acc.setdefault((day, r.graph_version), [0, 0, 0])
+            a[0] += 1
+            cc = cat.loc[i, "content"]
+            if ws(c) != ws(cc):
+                a[1] += 1
+            elif c != cc:
+                a[2] += 1
+    expected = [(k[0], k[1], a, b, c, round(100.0 * b / a + 1e-12, 2)) for k, (a, b, c) in acc.items()]
+    out = reports.retrieval_staleness_by_version(spark, os.path.join(data_root(), folder))
+    cols = ["day", "graph_version", "matched_passages", "stale_passages", "whitespace_only_passages", "stale_pct"]
+    assert_same_rows(out, expected, cols)
