@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-import replay_reference as ref
+import load_by_load as ref
 import staged_frames as sf
 from conftest import data_root
 from frames import assert_same_rows, rows_of
