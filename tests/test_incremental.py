@@ -12,7 +12,7 @@ from conftest import data_root
 from frames import assert_same_rows, rows_of
 from ragtrace.operators.facts import NODE_EVAL_COLUMNS, RETRIEVED_DOC_COLUMNS, TURN_COLUMNS
 from ragtrace.operators.marts import COSTS_COLUMNS, PERFORMANCE_COLUMNS, SUCCESS_COLUMNS
-from ragtrace.plans import maintenance
+from ragtrace.plans import incremental_jobs, maintenance
 from ragtrace.sources.tables import read_named
 
 
@@ -69,3 +69,54 @@ def test_replaying_processed_loads_changes_nothing(spark):
     first = {k: rows_of(v, v.columns) for k, v in maintenance.refresh_incremental(spark, staging, wh).items()}
     again = {k: rows_of(v, v.columns) for k, v in maintenance.refresh_incremental(spark, staging, wh).items()}
     assert first == again
+
+
+def _costs_rows(df):
+    return {
+        (r["date"], r["graph_version"]): (r["query_count"], r["total_daily_cost"])
+        for r in (df.to_dict("records") if hasattr(df, "to_dict") else [x.asDict() for x in df.collect()])
+    }
+
+
+def test_mart_drift_lists_stale_groups(spark, expected):
+    out = incremental_jobs.mart_drift_vs_rebuild(spark, os.path.join(data_root(), "sf0.001")).collect()
+    inc = _costs_rows(expected["costs_per_query"])
+    reb = _costs_rows(ref.costs_mart(expected["conversation_turns"]))
+    norm = lambda k: tuple(None if (x is None or (isinstance(x, float) and x != x)) else x for x in k)
+    inc = {norm(k): v for k, v in inc.items()}
+    reb = {norm(k): v for k, v in reb.items()}
+
+    def same(a, b):
+        if a[0] != b[0]:
+            return False
+        x, y = a[1], b[1]
+        if x is None or x != x:
+            return y is None or y != y
+        return y is not None and y == y and abs(x - y) <= 1e-9 * max(abs(x), abs(y))
+
+    want = {}
+    for k in set(inc) | set(reb):
+        if k not in reb:
+            want[k] = "only_incremental"
+        elif k not in inc:
+            want[k] = "only_rebuild"
+        elif not same(inc[k], reb[k]):
+            want[k] = "stale"
+    assert {(r["date"], r["graph_version"]): r["status"] for r in out} == want
+
+
+def test_data_quality_checks_match_replayed_facts(spark, expected):
+    out = {(r["check_name"], r["table_name"]): r["failing_rows"] for r in incremental_jobs.data_quality_checks(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    t, e, d = expected["conversation_turns"], expected["node_evals"], expected["retrieved_docs"]
+    key = ["run_id", "thread_id", "turn_index"]
+    tkeys = set(ref._key_tuple(t, key))
+    full = t.dropna(subset=key)
+    lat = ["total_latency_ms", "graph_latency_ms", "time_to_first_token_ms", "evaluation_latency_ms"]
+    assert out[("null_key", "conversation_turns")] == int(t[key].isna().any(axis=1).sum())
+    assert out[("duplicate_key", "conversation_turns")] == len(full) - len(set(ref._key_tuple(full, key)))
+    assert out[("orphan", "node_evals")] == int((~ref._key_tuple(e, key).isin(tkeys)).sum())
+    assert out[("orphan", "retrieved_docs")] == int((~ref._key_tuple(d, key).isin(tkeys)).sum())
+    assert out[("end_before_start", "conversation_turns")] == int((t["timestamp_end"] < t["timestamp_start"]).sum())
+    assert out[("negative_latency", "conversation_turns")] == int((t[lat] < 0).any(axis=1).sum())
+    assert out[("unpriced", "conversation_turns")] == int(ref.cost(t).isna().sum())
+    assert out[("null_timestamp", "node_evals")] == int(e["timestamp"].isna().sum())
