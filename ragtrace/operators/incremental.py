@@ -34,7 +34,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtrace.functions.columns import utc_date
 from ragtrace.operators.common import join_on_keys
 
 LOAD = "loaded_at"
@@ -69,10 +68,6 @@ class FactVersions:
         """Rows of the batch still current after it (what the fact gains)."""
         return self.rows.where((F.col(VALID_TO) == F.lit(NEVER)) & (F.col(VALID_FROM) > 0)).drop(VALID_FROM, VALID_TO)
 
-    def replaced_keys(self, keys: Sequence[str]) -> DataFrame:
-        """Keys that the batch wrote (their old rows leave the fact)."""
-        return self.rows.where(F.col(VALID_FROM) > 0).select(*keys).distinct()
-
 
 @dataclass(frozen=True)
 class Accepted:
@@ -218,7 +213,3 @@ def merge_groups(existing: DataFrame | None, recomputed: DataFrame, key: Sequenc
         return recomputed
     kept = join_on_keys(existing, recomputed.select(*key), list(key), "left_anti")
     return kept.unionByName(recomputed.select(*existing.columns))
-
-
-def date_of_column(name: str) -> Callable[[DataFrame], Column]:
-    return lambda df: utc_date(name)

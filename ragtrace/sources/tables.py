@@ -7,7 +7,6 @@ only the days they touch.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,6 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the nested staging table (one row per staged turn)."""
-    return spark.read.parquet(path)
-
-
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -83,14 +77,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def drop_partitions(spark: SparkSession, path: str, data_schema_of: DataFrame, part_col: str, values: list) -> None:
     """Empty the given partitions of a partitioned Parquet table with Spark SQL.
 
