@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ragtrace.operators import facts, marts
 from ragtrace.plans.workspace import new_run_dir
-from ragtrace.sources.tables import read_fact, read_mart, read_named, write_fact, write_mart
+from ragtrace.sources.tables import read_fact, read_mart, read_staging, table_path, write_fact, write_mart
 
 STAGING_TABLE = "turn_log"
 
@@ -42,7 +42,7 @@ SIZE_REPORT = T.StructType(
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, STAGING_TABLE)
+    return read_staging(spark, table_path(data_dir, STAGING_TABLE))
 
 
 def fact_from_staging(name: str, staged: DataFrame) -> DataFrame:

@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the nested staging table (one row per staged turn, with load time and file)."""
+    return spark.read.parquet(path)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a table to Spark SQL under ``name`` for the session."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
