@@ -60,15 +60,16 @@ def approx_frequent_queries(staging: DataFrame, share: float = 0.001) -> DataFra
     )
 
 
+def _seeded_hash(seed: int):
+    """Hash of one word under a given seed (a one-argument lambda for ``transform``)."""
+    return lambda w: F.xxhash64(F.lit(seed), w)
+
+
 def _minhash_signature(words, n_hashes: int):
     """``n_hashes`` MinHash values of a word set, one seeded 64-bit hash per slot."""
     return F.array(
         *[
-            F.aggregate(
-                F.transform(words, lambda w, s=s: F.xxhash64(F.lit(s), w)),
-                F.lit(None).cast("long"),
-                lambda acc, h: F.least(acc, h),
-            )
+            F.aggregate(F.transform(words, _seeded_hash(s)), F.lit(None).cast("long"), lambda acc, h: F.least(acc, h))
             for s in range(n_hashes)
         ]
     )

@@ -127,7 +127,7 @@ def test_heavy_hitters_meet_error_bounds(spark, folder):
 
 
 def test_near_duplicate_queries_recall(spark):
-    folder = "sf0.01"
+    folder = "sf0.1"  # the smaller sets hold no pair at Jaccard 0.8
     st = staged(folder)
     qs = sorted(set(st["query"].dropna().map(norm_query)))
     words = {q: set(q.split(" ")) for q in qs}
@@ -141,8 +141,8 @@ def test_near_duplicate_queries_recall(spark):
         assert a < b
         exact = len(words[a] & words[b]) / len(words[a] | words[b])
         assert math.isclose(j, exact) and j >= 0.7
-    if truth:
-        assert sum(1 for k in truth if k in out) >= 0.9 * len(truth)
+    assert truth
+    assert sum(1 for k in truth if k in out) >= 0.9 * len(truth)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
