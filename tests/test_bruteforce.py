@@ -3,6 +3,7 @@ over the same staged rows (regular data and the copy with nulls and repeats)."""
 
 import itertools
 import json
+from decimal import ROUND_HALF_UP, Decimal
 import math
 import os
 import re
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from frames import assert_same_rows
 from ragtrace.operators.quantiles import exact_percentiles
-from ragtrace.plans import builds, reports
+from ragtrace.plans import builds, landing_jobs, reports
+from test_landing import python_valid
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -356,3 +358,40 @@ def test_retrieval_staleness_by_version(spark, folder):
     out = reports.retrieval_staleness_by_version(spark, os.path.join(data_root(), folder))
     cols = ["day", "graph_version", "matched_passages", "stale_passages", "whitespace_only_passages", "stale_pct"]
     assert_same_rows(out, expected, cols)
+
+
+FLAG_ORDER = ["overall_success", "faithfulness", "answer_relevance", "handles_irrelevance", "includes_key_info",
+              "routing_correct", "response_appropriateness", "history_relevance", "document_relevance", "is_safe",
+              "is_clear", "persona_adherence", "follows_rules", "format_valid", "context_relevance"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flag_cofailure(spark, folder):
+    st = staged(folder)
+    elements = [e or {} for evs in st["evaluations"] if evs is not None for e in evs]
+    expected = []
+    for a, b in itertools.combinations(FLAG_ORDER, 2):
+        assessed = sum(1 for e in elements if e.get(a) is not None and e.get(b) is not None)
+        both = sum(1 for e in elements if e.get(a) is False and e.get(b) is False)
+        if assessed:
+            pct = float(Decimal(repr(100.0 * both / assessed)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+            expected.append((a, b, assessed, both, pct))
+    out = reports.flag_cofailure(spark, os.path.join(data_root(), folder))
+    assert_same_rows(out, expected, ["flag_a", "flag_b", "assessed", "both_false", "cofailure_pct"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_landing_file_validation(spark, folder):
+    lines = pq.read_table(os.path.join(data_root(), folder, "landing_lines.parquet")).to_pandas()
+    expected = []
+    for f, g in lines.groupby("file_name"):
+        valid = [python_valid(x) for x in g["line"]]
+        invalid_nos = [n for n, v in zip(g["line_no"], valid) if not v]
+        expected.append((
+            f, g["arrived_at"].min(), len(g), sum(valid), len(g) - sum(valid),
+            int(sum(1 for x in g["line"] if x.strip(" \t\n\r") == "")), len(g) - g["line"].nunique(),
+            min(invalid_nos) if invalid_nos else None,
+        ))
+    out = landing_jobs.landing_file_validation(spark, os.path.join(data_root(), folder))
+    cols = ["file_name", "arrived_at", "lines", "valid_lines", "invalid_lines", "empty_lines", "repeated_lines", "first_invalid_line"]
+    assert_same_rows(out, expected, cols)
