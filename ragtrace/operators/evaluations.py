@@ -107,26 +107,32 @@ def flag_rates_by_version(staging: DataFrame) -> DataFrame:
 def flag_cofailure(staging: DataFrame) -> DataFrame:
     """For each ordered pair of flags, how often both are FALSE on one evaluation.
 
-    One global aggregation computes all pair counts side by side (partial sums per task).
+    Each element becomes two 15-bit masks (flags set, flags FALSE); elements are counted
+    per mask combination (at most 3^15 combinations, whatever the data volume, with
+    partial aggregation before the shuffle), and the 105 pairs are read off that small
+    table.
     """
     e = evaluation_elements(staging)
-    pairs = list(combinations(EVAL_FLAGS, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.lit(1))).alias(f"a{i}"))
-        aggs.append(F.count(F.when((F.col(a) == F.lit(False)) & (F.col(b) == F.lit(False)), F.lit(1))).alias(f"f{i}"))
-    wide = e.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("flag_a"),
-            F.lit(b).alias("flag_b"),
-            F.col(f"a{i}").alias("assessed"),
-            F.col(f"f{i}").alias("both_false"),
-            pct(F.col(f"f{i}"), F.col(f"a{i}")).alias("cofailure_pct"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return unpivot_struct(wide, [], rows).where(F.col("assessed") > 0)
+    set_mask = sum((F.when(F.col(f).isNotNull(), F.lit(1 << j)).otherwise(F.lit(0)) for j, f in enumerate(EVAL_FLAGS)), F.lit(0))
+    false_mask = sum(
+        (F.when(F.col(f) == F.lit(False), F.lit(1 << j)).otherwise(F.lit(0)) for j, f in enumerate(EVAL_FLAGS)), F.lit(0)
+    )
+    combos = e.groupBy(set_mask.alias("set_mask"), false_mask.alias("false_mask")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.array(
+        *[
+            F.struct(F.lit(a).alias("flag_a"), F.lit(b).alias("flag_b"), F.lit((1 << i) | (1 << j)).alias("bits"))
+            for (i, a), (j, b) in combinations(list(enumerate(EVAL_FLAGS)), 2)
+        ]
+    )
+    per_pair = combos.select("set_mask", "false_mask", "n", F.explode(pairs).alias("p")).select("*", "p.*")
+    both = lambda mask: F.col(mask).bitwiseAND(F.col("bits")) == F.col("bits")
+    agg = per_pair.groupBy("flag_a", "flag_b").agg(
+        F.sum(F.when(both("set_mask"), F.col("n")).otherwise(F.lit(0))).alias("assessed"),
+        F.sum(F.when(both("false_mask"), F.col("n")).otherwise(F.lit(0))).alias("both_false"),
+    )
+    return agg.where(F.col("assessed") > 0).select(
+        "flag_a", "flag_b", "assessed", "both_false", pct("both_false", "assessed").alias("cofailure_pct")
+    )
 
 
 def success_dip_streaks(staging: DataFrame, threshold: float = 80.0) -> DataFrame:
