@@ -132,6 +132,7 @@ def merge_fact(spark: SparkSession, wh: Warehouse, name: str, versions: incremen
     # in the shared checkpoint folder first to cut that dependency.
     out = out.checkpoint(eager=True)
     overwrite_partitions(out, path, FACT_PARTITION)
+    # Days the batch emptied: a calendar-sized list.
     emptied = days.join(out.select(FACT_PARTITION).distinct(), FACT_PARTITION, "left_anti")
     drop_partitions(spark, path, out, FACT_PARTITION, [r[0] for r in emptied.collect()])
 
