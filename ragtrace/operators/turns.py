@@ -429,33 +429,35 @@ def latency_anomaly_days(
     )
 
 
-def thread_sessions(staging: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def thread_sessions(staging: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """Split each thread into sessions separated by more than ``gap_minutes`` of silence
     between consecutive turn starts.
 
     Sessions are found in two levels so that no thread has to fit in one task: first
-    within each (thread, UTC day) with a window, then sessions that continue across
-    midnight are linked through a small table holding each day's first and last session
-    (two rows per thread and day), and the pieces are aggregated together.
+    within each (thread, time bucket of ``bucket_minutes``) with a window, then pieces
+    that continue across a bucket edge are linked through a small table holding each
+    bucket's first and last piece (two rows per thread and bucket), and the pieces are
+    aggregated together. A busy thread is thus spread over one task per hour.
     """
     gap_us = gap_minutes * 60 * 1_000_000
+    bucket_us = bucket_minutes * 60 * 1_000_000
     t = (
         staging.where(F.col("thread_id").isNotNull() & F.col("timestamp_start").isNotNull())
         .select("thread_id", "run_id", "turn_index", "timestamp_start")
         .dropDuplicates()
-        .withColumn("_day", utc_date("timestamp_start"))
         .withColumn("_us", F.unix_micros("timestamp_start"))
+        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_us)))
     )
-    # Level 1: sessions inside one thread-day.
-    w = Window.partitionBy("thread_id", "_day").orderBy("_us")
+    # Level 1: sessions inside one thread and time bucket.
+    w = Window.partitionBy("thread_id", "_bucket").orderBy("_us")
     gap = F.col("_us") - F.lag("_us").over(w)
     t = t.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(gap_us)), F.lit(1)).otherwise(F.lit(0)))
     t = t.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = t.groupBy("thread_id", "_day", "_local").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    pieces = t.groupBy("thread_id", "_bucket", "_local").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
 
-    # Level 2: only a day's first piece can continue the previous day's last piece.
-    day_w = Window.partitionBy("thread_id", "_day")
-    bounds = pieces.withColumn("_n_local", F.max("_local").over(day_w)).where(
+    # Level 2: only a bucket's first piece can continue the previous bucket's last piece.
+    bucket_w = Window.partitionBy("thread_id", "_bucket")
+    bounds = pieces.withColumn("_n_local", F.max("_local").over(bucket_w)).where(
         (F.col("_local") == 1) | (F.col("_local") == F.col("_n_local"))
     )
     thread_w = Window.partitionBy("thread_id").orderBy("_first")
@@ -463,10 +465,10 @@ def thread_sessions(staging: DataFrame, gap_minutes: int = 30) -> DataFrame:
     bounds = bounds.withColumn("_starts", F.when(linked & (F.col("_local") == 1), F.lit(None)).otherwise(F.col("_first")))
     bounds = bounds.withColumn(
         "_session_us", F.last("_starts", ignorenulls=True).over(thread_w.rowsBetween(Window.unboundedPreceding, 0))
-    ).select("thread_id", "_day", "_local", "_session_us")
+    ).select("thread_id", "_bucket", "_local", "_session_us")
 
-    keyed = t.join(bounds, ["thread_id", "_day", "_local"], "left").withColumn(
-        "_session_us", F.coalesce("_session_us", F.min("_us").over(Window.partitionBy("thread_id", "_day", "_local")))
+    keyed = t.join(bounds, ["thread_id", "_bucket", "_local"], "left").withColumn(
+        "_session_us", F.coalesce("_session_us", F.min("_us").over(Window.partitionBy("thread_id", "_bucket", "_local")))
     )
     agg = keyed.groupBy("thread_id", "_session_us").agg(
         F.min("timestamp_start").alias("session_start"),

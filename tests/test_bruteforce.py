@@ -3,6 +3,7 @@ over the same staged rows (regular data and the copy with nulls and repeats)."""
 
 import itertools
 import json
+from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 import math
 import os
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from frames import assert_same_rows
 from ragtrace.operators.quantiles import exact_percentiles
+from ragtrace.operators.turns import thread_sessions
 from ragtrace.plans import builds, landing_jobs, reports
 from test_landing import python_valid
 
@@ -395,3 +397,16 @@ def test_landing_file_validation(spark, folder):
     out = landing_jobs.landing_file_validation(spark, os.path.join(data_root(), folder))
     cols = ["file_name", "arrived_at", "lines", "valid_lines", "invalid_lines", "empty_lines", "repeated_lines", "first_invalid_line"]
     assert_same_rows(out, expected, cols)
+
+
+def test_sessions_span_many_buckets(spark):
+    # Invented turn starts: a ten-hour session of turns 20 minutes apart, then a gap of
+    # 31 minutes, one of exactly 30 minutes, a tie, and a second thread.
+    t0 = datetime(2026, 3, 5, 22, 50, tzinfo=timezone.utc)
+    starts = [t0 + timedelta(minutes=20 * i) for i in range(30)]
+    last = starts[-1]
+    starts += [last + timedelta(minutes=31), last + timedelta(minutes=61), last + timedelta(minutes=61)]
+    rows = [("t1", f"r{i}", i, s) for i, s in enumerate(starts)] + [("t2", "x", 0, t0), ("t2", "x", 1, t0 + timedelta(hours=2))]
+    df = spark.createDataFrame(rows, "thread_id string, run_id string, turn_index long, timestamp_start timestamp")
+    out = sorted((r["thread_id"], r["turns"], r["duration_s"]) for r in thread_sessions(df).collect())
+    assert out == [("t1", 3, 1800.0), ("t1", 30, 29 * 1200.0), ("t2", 1, 0.0), ("t2", 1, 0.0)]
