@@ -168,15 +168,6 @@ def turn_cost(prices: Mapping[str, Mapping[str, float]] | None = None, version:
     return expr if expr is not None else F.lit(None).cast("double")
 
 
-def null_safe_join(left_cols, right_cols) -> Column:
-    """Join condition matching columns pairwise with NULL equal to NULL."""
-    cond = None
-    for a, b in zip(left_cols, right_cols):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond
-
-
 # Whitespace as Python's str.split sees it: Unicode White_Space plus the ASCII separators.
 _WS = r"[\s\x{1c}-\x{1f}]"
 

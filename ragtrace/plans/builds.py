@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ragtrace.operators import facts, marts
 from ragtrace.plans.workspace import new_run_dir
@@ -31,16 +30,6 @@ FACT_COLUMNS = {
     "retrieved_docs": facts.RETRIEVED_DOC_COLUMNS,
 }
 
-SIZE_REPORT = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("high_water", T.TimestampType()),
-        T.StructField("latest_date", T.DateType()),
-    ]
-)
-
-
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staging(spark, table_path(data_dir, STAGING_TABLE))
 

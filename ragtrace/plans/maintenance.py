@@ -104,10 +104,6 @@ class Warehouse:
         return exists(spark, self.path(table))
 
 
-def _existing_fact(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame | None:
-    return read_fact(spark, wh.path(name)) if wh.has(spark, name) else None
-
-
 def _existing_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame | None:
     return read_mart(spark, wh.path(name), MART_LAYOUT[name][2]) if wh.has(spark, name) else None
 
@@ -146,10 +142,10 @@ def merge_mart(spark: SparkSession, wh: Warehouse, name: str, recomputed: DataFr
         write_mart(recomputed, path, date_col, cluster_by)
         return
     key = list(MART_SOURCES[name][1].key)
+    # Dates of recomputed groups: a calendar-sized table.
     dates = recomputed.select(date_col).distinct()
-    kept = join_on_keys(existing, recomputed.select(*key), key, "left_anti")
-    kept = kept.join(F.broadcast(dates), kept[date_col].eqNullSafe(dates[date_col]), "left_semi")
-    out = kept.unionByName(recomputed).checkpoint(eager=True)
+    on_dates = existing.join(F.broadcast(dates), existing[date_col].eqNullSafe(dates[date_col]), "left_semi")
+    out = incremental.merge_groups(on_dates, recomputed, key).checkpoint(eager=True)
     out = out.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by)
     overwrite_partitions(out, path, date_col)
 

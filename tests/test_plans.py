@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from ragtrace.operators import incremental
 from ragtrace.plans import builds, maintenance, reports
-from ragtrace.sources.tables import read_staging, table_path
+from ragtrace.sources.tables import read_staging, register_view, table_path
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 REPORTS = [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n)) and n not in ("read_named", "DataFrame", "SparkSession")]
@@ -45,3 +45,9 @@ def test_lookback_read_prunes_day_partitions(spark):
     )
     text = plan_text(rows)
     assert "PartitionFilters: [" in text and "start_day" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_register_view_exposes_a_table_to_sql(spark):
+    df = read_staging(spark, table_path(os.path.join(data_root(), "sf0.001"), "turn_log"))
+    register_view(df, "staged_turns")
+    assert spark.sql("SELECT COUNT(*) AS n FROM staged_turns").first()["n"] == df.count()
