@@ -49,7 +49,7 @@ COUNTED_AT_ONCE = 4_000_000
 
 SURVEY = "doc_id long, n_shingles long, class long, shingle long, n long"
 PACKED = "fragment int, shingles binary, classes binary, sizes binary"
-PROPOSED = "a long, b long, shingle long, size long"
+PROPOSED = "a long, b long, n long, shingle long, size long"
 SEGMENTS = "class long, size long, fragment int, part array<long>"
 
 
@@ -168,30 +168,48 @@ def _propose(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.Record
     new = np.ones(len(found), bool)  # copies that different tasks have sent
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     found, owner, size = found[new], owner[new], size[new].astype(np.int64)
-    pairs = np.zeros((0, 2), np.int64)
+    _, n = np.unique(found, return_counts=True)
+    long = np.repeat(n > near + 1, n)
     for k in range(1, near + 1):
-        at = np.flatnonzero((found[k:] == found[:-k]) & (OUT_OF * size[:-k] >= SHARED * size[k:]))
-        if not len(at) and not (found[k:] == found[:-k]).any():
+        same = found[k:] == found[:-k]
+        if not same.any():
             break
+        at = np.flatnonzero(same & (OUT_OF * size[:-k] >= SHARED * size[k:]))
         both = np.sort(np.stack([owner[at], owner[at + k]], 1), axis=1)
-        pairs = np.unique(np.concatenate([pairs, both]), axis=0)
-    yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64()), pa.nulls(len(pairs), pa.int64())], ["a", "b", "shingle", "size"])
-    _, first, n = np.unique(found, return_index=True, return_counts=True)
-    long = np.repeat(n > near + 1, n)
-    yield pa.record_batch([pa.array(owner[long]), pa.nulls(int(long.sum()), pa.int64()), pa.array(found[long].view(np.int64)), pa.array(size[long])], ["a", "b", "shingle", "size"])
+        pairs, where = np.unique(both, axis=0, return_inverse=True)
+        counted = np.bincount(where.ravel(), ~long[at], len(pairs)).astype(np.int64)
+        none = pa.nulls(len(pairs), pa.int64())
+        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(counted), none, none], ["a", "b", "n", "shingle", "size"])
+    none = pa.nulls(int(long.sum()), pa.int64())
+    yield pa.record_batch([pa.array(owner[long]), none, none, pa.array(found[long].view(np.int64)), pa.array(size[long])], ["a", "b", "n", "shingle", "size"])
+
+
+def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Drops pairs whose first shingles prove that their sets cannot reach the threshold.
+
+    ``n`` is the sum of the partial overlaps of the first shingles, long lists apart; of
+    those, a pair shares at most as many as either class has (``in_long``). The first
+    shingles of the class whose part of the global order ends earlier are missing from the
+    other set unless they were counted, which bounds the whole overlap.
+    """
+    of = lambda s: classes.select(F.col("class").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "in_long")])
+    after = lambda c: F.ceil(SHARED * F.col(c) / OUT_OF) - 1
+    most = F.greatest(after("size_a"), after("size_b")) + F.col("n") + F.least("in_long_a", "in_long_b")
+    enough = (SHARED + OUT_OF) * most >= SHARED * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
 
 
-def class_filter(classes: DataFrame, max_bits: int = 1 << 27) -> tuple[int, np.ndarray]:
-    """A bit for each hash position of the given classes: at most ``max_bits / 8`` bytes.
+def row_filter(keys: DataFrame, max_bits: int = 1 << 27) -> tuple[int, np.ndarray]:
+    """A bit for each hash position of the given keys: at most ``max_bits / 8`` bytes.
 
-    Where bits collide, a class outside the table passes as well, which costs time only.
+    Where bits collide, a row outside the table passes as well, which costs time only.
     """
     bits = 1 << 15
-    n = classes.count()
+    n = keys.count()
     while bits < min(32 * n, max_bits):
         bits *= 2
-    position = F.pmod(F.col("class"), F.lit(bits)) + 1  # Spark counts bitmap positions from 1
-    maps = classes.groupBy(F.bitmap_bucket_number(position).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
+    position = F.pmod(F.col("key"), F.lit(bits)) + 1  # Spark counts bitmap positions from 1
+    maps = keys.groupBy(F.bitmap_bucket_number(position).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
     out = np.zeros(bits // 8 + 4096, np.uint8)
     for at, part in maps.collect():
         out[(at - 1) * 4096 : at * 4096] = np.frombuffer(part, np.uint8)
@@ -203,26 +221,30 @@ def _segments(batches: Iterator[pa.RecordBatch], text_col: str, wanted: Broadcas
     hasher, seen = WordHasher(), set()
     bits, flags = wanted.value
     for batch in batches:
-        for _, sets in shingle_sets(batch, text_col, hasher):
+        for part, sets in shingle_sets(batch, text_col, hasher):
             out = []
-            for s in sets:
+            for s, doc_id in zip(sets, part.column("doc_id").fill_null(-1).to_pylist(), strict=True):
                 own = set_class(s)
-                at = own % bits
+                at = (own ^ doc_id) % bits
                 if len(s) and own not in seen and flags[at >> 3] >> (at & 7) & 1:
                     seen.add(own)
                     out.append((own, s))
             if out:
-                rows = [(own, len(s), k, piece) for own, s in out for k, piece in enumerate(np.split(s.view(np.int64), np.searchsorted(s, np.arange(1, width, dtype=np.uint64) * np.uint64(2**64 // width)))) if len(piece)]
+                rows = [(own, len(s), k, cut) for own, s in out for k, cut in enumerate(np.split(s.view(np.int64), np.searchsorted(s, np.arange(1, width, dtype=np.uint64) * np.uint64(2**64 // width)))) if len(cut)]
                 cols = list(zip(*rows, strict=True))
                 yield pa.record_batch([pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.list_(pa.int64()))], ["class", "size", "fragment", "part"])
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, text_col: str, fragments: int) -> DataFrame:
-    """The pairs of classes whose sets reach the threshold, by summed partial overlaps."""
+def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragments: int) -> DataFrame:
+    """The pairs of classes whose sets reach the threshold, by summed partial overlaps.
+
+    ``classes`` names the first document of each class, whose text gives the set.
+    """
     spark = docs.sparkSession
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = spark.sparkContext.broadcast(class_filter(ends))
-    cut = docs.select(text_col).mapInArrow(partial(_segments, text_col=text_col, wanted=wanted, width=fragments), SEGMENTS)
+    keys = classes.join(ends, "class").select(F.col("class").bitwiseXOR(F.coalesce("first", F.lit(-1))).alias("key"))
+    wanted = spark.sparkContext.broadcast(row_filter(keys))
+    cut = docs.mapInArrow(partial(_segments, text_col="text", wanted=wanted, width=fragments), SEGMENTS)
     cut = stored(cut.groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part")), "segments")
     left = pairs.join(cut.select(F.col("class").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("part").alias("part_a")), "a")
     both = left.join(cut.select(F.col("class").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("part").alias("part_b")), ["b", "fragment"])
@@ -253,22 +275,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     packed = docs.select("text").mapInArrow(partial(_prefixes, text_col="text", frequent=frequent, fragments=8 * tasks), PACKED)
     proposed = stored(packed.repartition(tasks, "fragment").mapInArrow(partial(_propose, near=near), PROPOSED), "shingle-pairs")
 
-    pairs = stored(proposed.where("shingle is null").select("a", "b").distinct(), "pairs")
-    links = stored(linked_pairs(docs, pairs, "text", fragments), "links")
+    long_lists = proposed.where("shingle is not null").select(F.col("a").alias("class"), "shingle", "size")
+    classes = survey.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"))
+    in_long = long_lists.groupBy("class").agg(F.count("*").alias("in_long"))
+    classes = stored(classes.join(in_long, "class", "left").withColumn("in_long", F.coalesce("in_long", F.lit(0))), "classes")
+
+    met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n")), "met")
+    links = stored(linked_pairs(docs, stored(possible(met, classes), "pairs"), classes, fragments), "links")
     component = connected_components(links)
 
     # lists too long to compare whole: what their neighbours have not joined is compared now
-    member = proposed.where("shingle is not null").select(F.col("a").alias("node"), "shingle", "size")
-    member = member.join(component, "node", "left").select("node", "shingle", "size", F.coalesce("root", "node").alias("root"))
+    member = long_lists.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     split = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    member = stored(member.join(split, "shingle", "left_semi"), "long-lists")
-    if not member.isEmpty():
-        x, y = (member.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "root")]) for s in "xy")
-        sizes = (OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")) & (F.col("node_x") < F.col("node_y"))
-        rest = x.join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & sizes).select(F.col("node_x").alias("a"), F.col("node_y").alias("b")).distinct()
-        rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "late-pairs")
-        if not rest.isEmpty():
-            component = connected_components(links.unionByName(linked_pairs(docs, rest, "text", fragments)))
+    member = member.join(split, "shingle", "left_semi")
+    x, y = (member.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "root")]) for s in "xy")
+    sizes = (OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")) & (F.col("class_x") < F.col("class_y"))
+    rest = x.join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & sizes).select(F.col("class_x").alias("a"), F.col("class_y").alias("b")).distinct()
+    rest = stored(possible(rest.join(met, ["a", "b"], "left_anti").withColumn("n", F.lit(0)), classes), "late-pairs")
+    if not rest.isEmpty():
+        component = connected_components(links.unionByName(linked_pairs(docs, rest, classes, fragments)))
 
     rows = survey.where("shingle is null").select("doc_id", "n_shingles", "class")
     rows = rows.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
