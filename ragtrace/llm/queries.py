@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragtrace.llm import mixing, ngram_join, packing, quality_rules
+from ragtrace.llm import mixing, ngram_join, packing, quality_classifier, quality_rules
+from ragtrace.llm import personal_data as personal_data_spans
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every tokenised piece in sequences of 1024 tokens."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned quality of every document."""
+    return quality_classifier.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the valid spans, and all spans."""
+    found = personal_data_spans.find_personal_data(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("valid", 256).alias("base_sha256"), "spans")
