@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragtrace.llm import mixing, ngram_join, packing, quality_classifier, quality_rules
+from ragtrace.llm import main_text, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules
 from ragtrace.llm import personal_data as personal_data_spans
 
 
@@ -51,3 +51,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and a checksum of the valid spans, and all spans."""
     found = personal_data_spans.find_personal_data(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("valid", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors for every twentieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"))
