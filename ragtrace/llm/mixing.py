@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragtrace.llm.common import stored, text_words
@@ -144,3 +144,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows = rows.join(decided.select("row", F.col("chance").cast("int").alias("extra")), "row", "left")
     rows = rows.withColumn("repeats", (F.col("whole") + extra).cast("int"))
     return rows.select("doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents as often as the mix takes them, with all their columns."""
+    keys = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none")]
+    turn = lambda *more: F.row_number().over(Window.partitionBy("_id", "_source", "_none", "_size").orderBy(*more))
+    chosen = mix_sources(docs).select(*keys, F.col("size").alias("_size"), "repeats").withColumn("_turn", turn("repeats"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *keys, F.size(text_words(F.col("text"))).cast("long").alias("_size")).withColumn("_turn", turn(F.lit(0)))
+    both = rows.join(chosen.where("repeats > 0"), ["_id", "_source", "_none", "_size", "_turn"])
+    return both.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

@@ -30,7 +30,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragtrace.llm.common import stored
@@ -254,7 +254,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragment
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near: int = 8, fragments: int = 4, tasks: int | None = None) -> DataFrame:
-    """One row per document: its id, number of shingles, class and component.
+    """One row per document: its id, number of shingles, component, class and the component's root class.
 
     ``component_id`` is the smallest id that links can reach, the document itself included.
     ``class`` is equal for documents with equal shingle sets. Texts without words (missing,
@@ -299,4 +299,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     own = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return rows.join(least, "root", "left").select("doc_id", "n_shingles", own.alias("component_id"), "class")
+    return rows.join(least, "root", "left").select("doc_id", "n_shingles", own.alias("component_id"), "class", "root")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each component, the one with the smallest id, with all its columns.
+
+    Texts without words are linked with nothing and all stay.
+    """
+
+    @F.arrow_udf("long")
+    def text_class(texts: pa.Array) -> pa.Array:
+        hasher, found = WordHasher(), []
+        for _, sets in shingle_sets(pa.record_batch([texts], ["text"]), "text", hasher):
+            found += map(set_class, sets)
+        return pa.array(found, pa.int64())
+
+    rows = near_duplicates(docs).where("n_shingles > 0")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "class")).alias("kept")).select(F.coalesce("kept.doc_id", F.lit(-1)).alias("_id"), F.col("kept.class").alias("_class"), F.lit(True).alias("_kept"))
+    row = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("_id"), text_class("text").alias("_class"))
+    joined = row.join(first, ["_id", "_class"], "left").where("_kept or _class = 0")
+    copy = F.row_number().over(Window.partitionBy("_id", "_class").orderBy(F.lit(0)))
+    return joined.withColumn("_copy", copy).where("_copy = 1 or _class = 0").select("row.*")

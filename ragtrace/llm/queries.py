@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragtrace.llm import main_text, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules
+from ragtrace.llm import language, main_text, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules
 from ragtrace.llm import personal_data as personal_data_spans
 
 
@@ -38,7 +38,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every tokenised piece in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed_documents(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Tokenise documents and place their pieces; ids are given by position and checksum."""
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -61,3 +66,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors for every twentieth vector."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, learned from the documents' languages."""
+    return language.identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
