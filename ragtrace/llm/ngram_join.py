@@ -11,8 +11,8 @@ searched and counted on its own, and partial overlaps are summed per pair.
 2. Two sets can only reach the threshold if they share one of the first
    ``size - ceil(0.75 * size) + 1`` shingles of each in the global order. Only these are
    shuffled, packed by fragment, and each fragment proposes pairs of classes whose sizes
-   can match. Where more than ``near`` classes meet in one shingle, it proposes the pairs
-   that stand close in size order and remembers the whole list.
+   can match. Where many classes meet in one shingle, the few with the smallest hashes are
+   pivots, compared with all others, and the whole list is remembered.
 3. The sets of proposed classes are cut into fragments of the same order; each fragment
    counts the shingles that a pair has in common and the sums decide exactly.
 4. Links give connected components. From the remembered lists, pairs that are still in
@@ -154,7 +154,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], text_col: str, frequent: Broadc
         yield packed()
 
 
-def _propose(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.RecordBatch]:
+def _propose(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
     """Pairs of classes that meet in a shingle of this task's fragments, and long lists whole."""
     found, owner, size = [], [], []
     for batch in batches:
@@ -163,20 +163,22 @@ def _propose(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.Record
     if not found:
         return
     found, owner, size = map(np.concatenate, (found, owner, size))
-    by = np.lexsort((owner, size, found))
+    by = np.lexsort((owner, found))
     found, owner, size = found[by], owner[by], size[by]
     new = np.ones(len(found), bool)  # copies that different tasks have sent
     new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
     found, owner, size = found[new], owner[new], size[new].astype(np.int64)
-    _, n = np.unique(found, return_counts=True)
-    long = np.repeat(n > near + 1, n)
-    for k in range(1, near + 1):
-        same = found[k:] == found[:-k]
-        if not same.any():
+    _, first, n = np.unique(found, return_index=True, return_counts=True)
+    place = np.arange(len(found)) - np.repeat(first, n)
+    long = np.repeat(n > pivots + 1, n)
+    for k in range(pivots):
+        at = np.flatnonzero(place > k)
+        if not len(at):
             break
-        at = np.flatnonzero(same & (OUT_OF * size[:-k] >= SHARED * size[k:]))
-        both = np.sort(np.stack([owner[at], owner[at + k]], 1), axis=1)
-        pairs, where = np.unique(both, axis=0, return_inverse=True)
+        pivot = at - place[at] + k
+        fits = OUT_OF * np.minimum(size[at], size[pivot]) >= SHARED * np.maximum(size[at], size[pivot])
+        at, pivot = at[fits], pivot[fits]
+        pairs, where = np.unique(np.stack([owner[pivot], owner[at]], 1), axis=0, return_inverse=True)
         counted = np.bincount(where.ravel(), ~long[at], len(pairs)).astype(np.int64)
         none = pa.nulls(len(pairs), pa.int64())
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(counted), none, none], ["a", "b", "n", "shingle", "size"])
@@ -253,7 +255,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragment
     return total.where(OUT_OF * F.col("n") >= SHARED * (F.col("size_a") + F.col("size_b") - F.col("n"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", near: int = 8, fragments: int = 4, tasks: int | None = None) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pivots: int = 16, fragments: int = 4, tasks: int | None = None) -> DataFrame:
     """One row per document: its id, number of shingles, component, class and the component's root class.
 
     ``component_id`` is the smallest id that links can reach, the document itself included.
@@ -262,8 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     documents; a missing id never names a component unless the component has no other.
     Columns besides the two named ones are ignored. An empty table gives an empty result.
 
-    ``near``: how many neighbours in size order are compared at once where classes share a
-    shingle. ``fragments``: pieces of each set in the exact count. ``tasks``: partitions of
+    ``pivots``: how many classes are compared with all others where classes share a shingle. ``fragments``: pieces of each set in the exact count. ``tasks``: partitions of
     the search, by default the session's number of shuffle partitions; each holds its share
     of a quarter of all shingles in memory.
     """
@@ -273,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     survey = stored(docs.mapInArrow(partial(_survey, text_col="text", id_col="doc_id"), SURVEY), "shingle-survey")
     frequent = spark.sparkContext.broadcast(frequent_shingles(survey))
     packed = docs.select("text").mapInArrow(partial(_prefixes, text_col="text", frequent=frequent, fragments=8 * tasks), PACKED)
-    proposed = stored(packed.repartition(tasks, "fragment").mapInArrow(partial(_propose, near=near), PROPOSED), "shingle-pairs")
+    proposed = stored(packed.repartition(tasks, "fragment").mapInArrow(partial(_propose, pivots=pivots), PROPOSED), "shingle-pairs")
 
     long_lists = proposed.where("shingle is not null").select(F.col("a").alias("class"), "shingle", "size")
     classes = survey.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"))
@@ -284,16 +285,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(linked_pairs(docs, stored(possible(met, classes), "pairs"), classes, fragments), "links")
     component = connected_components(links)
 
-    # lists too long to compare whole: what their neighbours have not joined is compared now
-    member = long_lists.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    split = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    member = member.join(split, "shingle", "left_semi")
-    x, y = (member.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "root")]) for s in "xy")
-    sizes = (OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")) & (F.col("class_x") < F.col("class_y"))
-    rest = x.join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & sizes).select(F.col("class_x").alias("a"), F.col("class_y").alias("b")).distinct()
-    rest = stored(possible(rest.join(met, ["a", "b"], "left_anti").withColumn("n", F.lit(0)), classes), "late-pairs")
-    if not rest.isEmpty():
-        component = connected_components(links.unionByName(linked_pairs(docs, rest, classes, fragments)))
+    # lists too long to compare whole: members outside a list's main component meet more of
+    # the others, and those that still stand apart meet all
+    place = F.row_number().over(Window.partitionBy("shingle").orderBy("class"))
+    long_lists = stored(long_lists.withColumn("place", place), "long-lists")
+    sizes = OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")
+    once = (F.col("root_y") == F.col("main")) | (F.col("class_x") < F.col("class_y"))
+    for reach in (16 * pivots, None):
+        member = long_lists.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+        split = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low < high").select("shingle", "main")
+        x, y = (member.select("shingle", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "root")]) for s in "xy")
+        y = (y if reach is None else y.where(F.col("place") <= reach)).drop("place")
+        rest = x.join(split, "shingle").where("root_x != main").join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & once & sizes)
+        rest = rest.select(F.least("class_x", "class_y").alias("a"), F.greatest("class_x", "class_y").alias("b")).distinct()
+        rest = stored(possible(rest.join(met.select("a", "b"), ["a", "b"], "left_anti").withColumn("n", F.lit(0)), classes), "late-pairs")
+        if not rest.isEmpty():
+            links = links.unionByName(stored(linked_pairs(docs, rest, classes, fragments), "links"))
+            component = connected_components(links)
+            met = met.select("a", "b").unionByName(rest)
 
     rows = survey.where("shingle is null").select("doc_id", "n_shingles", "class")
     rows = rows.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
