@@ -21,6 +21,7 @@ from ragtrace.functions.columns import (
     turn_cost,
     utc_date,
 )
+from ragtrace.operators.common import join_on_keys
 from ragtrace.operators.quantiles import approx_percentiles
 
 PERFORMANCE_COLUMNS = (
@@ -75,18 +76,20 @@ def performance_daily(
     graph latency feeds the percentiles while the slow count uses total latency.
     """
     t = latency_seconds(turns).withColumn("conversation_date", utc_date("timestamp_start"))
-    return (
-        t.groupBy("conversation_date", "graph_version")
+    groups = ("conversation_date", "graph_version")
+    # Counted on their own: beside a distinct count the sketches would be built per thread.
+    threads = t.groupBy(*groups).agg(F.count_distinct("thread_id").alias("unique_threads"))
+    measures = (
+        t.groupBy(*groups)
         .agg(
             F.count(F.lit(1)).alias("total_conversations"),
-            F.count_distinct("thread_id").alias("unique_threads"),
             *approx_percentiles("graph_latency_s", [0.5, 0.9, 0.99], ["graph_latency_p50", "graph_latency_p90", "graph_latency_p99"], accuracy),
             *approx_percentiles("time_to_first_token_s", [0.5, 0.9, 0.99], ["ttft_p50", "ttft_p90", "ttft_p99"], accuracy),
             F.count(F.when(F.col("total_latency_s") > F.lit(slow_s), F.lit(1))).alias("slow_responses_count"),
             F.count(F.when(F.col("time_to_first_token_s") > F.lit(slow_ttft_s), F.lit(1))).alias("slow_ttft_count"),
         )
-        .select(*PERFORMANCE_COLUMNS)
     )
+    return join_on_keys(measures, threads, groups).select(*PERFORMANCE_COLUMNS)
 
 
 def costs_daily(turns: DataFrame, prices: Mapping | None = None) -> DataFrame:

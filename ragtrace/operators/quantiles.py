@@ -46,50 +46,31 @@ def exact_percentiles(
     g_alias = [f"_g{i}" for i in range(len(group_cols))]
     vals = df.select(*[F.col(c).alias(a) for c, a in zip(group_cols, g_alias)], v.alias("_v")).where(F.col("_v").isNotNull())
 
-    # Global sort: range partitioning splits heavy groups across partitions.
-    positioned = vals.orderBy(*g_alias, "_v").select(
-        *g_alias,
-        "_v",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
+    # Global sort: range partitioning splits heavy groups across partitions. The sorted rows
+    # are written once, so the positions below mean the same rows whenever they are read.
+    positioned = vals.orderBy(*g_alias, "_v").checkpoint(eager=True)
+    positioned = positioned.select(*g_alias, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
 
     blocks = positioned.groupBy("_pid", *g_alias).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     by_group = Window.partitionBy(*g_alias)
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         *g_alias,
-        "_pid",
         "_first",
+        "_cnt",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(by_group).alias("_n"),
     )
+    # One row per group and percentile: the position that holds the value.
     names = list(percentiles)
-    blocks = blocks.select("*", *[_rank_for(F.col("_n"), *percentiles[k]).alias(f"_r_{k}") for k in names])
-
-    cond = F.col("p._pid") == F.col("b._pid")
-    for a in g_alias:
-        cond = cond & F.col(f"p.{a}").eqNullSafe(F.col(f"b.{a}"))
-    ranked = (
-        positioned.alias("p")
-        .join(blocks.alias("b"), cond, "inner")
-        .select(
-            *[F.col(f"p.{a}").alias(a) for a in g_alias],
-            F.col("p._v").alias("_v"),
-            (F.col("b._offset") + F.col("p._pos") - F.col("b._first") + F.lit(1)).alias("_rank"),
-            F.col("b._n").alias("_n"),
-            *[F.col(f"b._r_{k}").alias(f"_r_{k}") for k in names],
-        )
-    )
-    wanted = None
-    for k in names:
-        c = F.col("_rank") == F.col(f"_r_{k}")
-        wanted = c if wanted is None else wanted | c
-    picked = ranked.where(wanted)
-    aggs = [F.max(F.when(F.col("_rank") == F.col(f"_r_{k}"), F.col("_v"))).alias(k) for k in names]
+    ranks = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), _rank_for(F.col("_n"), *percentiles[k]).alias("rank")) for k in names]))
+    within = F.col("_rank.rank") - F.col("_offset")
+    wanted = blocks.select("_first", "_cnt", "_offset", "_n", ranks.alias("_rank")).where(within.between(F.lit(1), F.col("_cnt")))
+    wanted = wanted.select((F.col("_first") + within - 1).alias("_pos"), "_n", F.col("_rank.name").alias("_name"))
+    aggs = [F.max(F.when(F.col("_name") == k, F.col("_v"))).alias(k) for k in names]
     if count_col:
         aggs.append(F.max("_n").alias(count_col))
-    out = picked.groupBy(*g_alias).agg(*aggs)
+    out = positioned.join(wanted, "_pos").groupBy(*g_alias).agg(*aggs)
     return out.select(*[F.col(a).alias(c) for a, c in zip(g_alias, group_cols)], *names, *([count_col] if count_col else []))
 
 

@@ -3,8 +3,9 @@
 ``refresh_incremental`` is the six-hourly job: it finds the staging loads that the
 warehouse has not processed yet (a small ledger table records processed loads), applies
 them in ``loaded_at`` order to the three facts and then the three marts, and appends the
-loads to the ledger. A stop between batches resumes at the next unprocessed load, and a
-processed load is never applied twice.
+loads to the ledger. A batch first records all its changes beside the tables and then puts
+them in place, so a run may stop at any point: the next one completes a recorded batch or
+starts an unrecorded one anew. A processed load is never applied twice.
 
 Facts live in day partitions: a batch rewrites only the days it touches (days of new
 rows and days of rows it replaces) with dynamic partition overwrite, and clears days it
@@ -34,11 +35,15 @@ from ragtrace.sources.tables import (
     read_fact,
     read_mart,
     read_table,
+    with_fact_partition,
     write_fact,
     write_mart,
 )
 
 LEDGER = "_processed_loads"
+PENDING = "_pending"
+PLAN_TABLE = "plan"
+PLAN = "table string, whole boolean, emptied array<date>, loaded_at timestamp"
 _DAY_DIR = re.compile(r"/start_day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
 
 # Upsert key of each fact: the turn key, plus the node for evaluations.
@@ -108,13 +113,19 @@ def _existing_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame |
     return read_mart(spark, wh.path(name), MART_LAYOUT[name][2]) if wh.has(spark, name) else None
 
 
-def merge_fact(spark: SparkSession, wh: Warehouse, name: str, versions: incremental.FactVersions, existed: bool) -> None:
-    """Write the fact state after a batch, touching only affected day partitions."""
-    path = wh.path(name)
-    current = versions.current()
+@dataclass(frozen=True)
+class Change:
+    """New content of a table: all of it (``whole``), or the partitions in ``rows``, and days to empty."""
+
+    rows: DataFrame
+    whole: bool
+    emptied: tuple[datetime.date | None, ...] = ()
+
+
+def fact_change(versions: incremental.FactVersions, existed: bool) -> Change:
+    """The fact state after a batch; of an existing fact only the affected day partitions."""
     if not existed:
-        write_fact(current, path)
-        return
+        return Change(with_fact_partition(versions.current()), True)
     rows = versions.rows.withColumn(FACT_PARTITION, utc_date("timestamp_start"))
     affected = rows.where((F.col(incremental.VALID_FROM) > 0) | (F.col(incremental.VALID_TO) != F.lit(incremental.NEVER)))
     days = affected.select(FACT_PARTITION).distinct()
@@ -124,30 +135,63 @@ def merge_fact(spark: SparkSession, wh: Warehouse, name: str, versions: incremen
         .join(F.broadcast(days), rows[FACT_PARTITION].eqNullSafe(days[FACT_PARTITION]), "left_semi")
         .drop(incremental.VALID_FROM, incremental.VALID_TO)
     )
-    # The new partitions are computed from the table they replace: materialise them
-    # in the shared checkpoint folder first to cut that dependency.
-    out = out.checkpoint(eager=True)
-    overwrite_partitions(out, path, FACT_PARTITION)
     # Days the batch emptied: a calendar-sized list.
-    emptied = days.join(out.select(FACT_PARTITION).distinct(), FACT_PARTITION, "left_anti")
-    drop_partitions(spark, path, out, FACT_PARTITION, [r[0] for r in emptied.collect()])
+    kept = {r[0] for r in out.select(FACT_PARTITION).distinct().collect()}
+    return Change(out, False, tuple(r[0] for r in days.collect() if r[0] not in kept))
 
 
-def merge_mart(spark: SparkSession, wh: Warehouse, name: str, recomputed: DataFrame, existing: DataFrame | None) -> None:
-    """Upsert recomputed groups into the mart, rewriting only their date partitions."""
-    date_col, cluster_by, columns = MART_LAYOUT[name]
-    path = wh.path(name)
+def mart_change(name: str, recomputed: DataFrame, existing: DataFrame | None) -> Change:
+    """The mart with recomputed groups upserted; of an existing mart only their date partitions."""
+    date_col, _, columns = MART_LAYOUT[name]
     recomputed = recomputed.select(*columns)
     if existing is None:
-        write_mart(recomputed, path, date_col, cluster_by)
-        return
-    key = list(MART_SOURCES[name][1].key)
+        return Change(recomputed, True)
     # Dates of recomputed groups: a calendar-sized table.
     dates = recomputed.select(date_col).distinct()
     on_dates = existing.join(F.broadcast(dates), existing[date_col].eqNullSafe(dates[date_col]), "left_semi")
-    out = incremental.merge_groups(on_dates, recomputed, key).checkpoint(eager=True)
-    out = out.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by)
-    overwrite_partitions(out, path, date_col)
+    return Change(incremental.merge_groups(on_dates, recomputed, list(MART_SOURCES[name][1].key)), False)
+
+
+def record_changes(spark: SparkSession, wh: Warehouse, changes: dict[str, Change], loads: DataFrame) -> None:
+    """Write everything a batch will change beside the tables, the plan of the batch last.
+
+    Until the plan is complete no table has been touched; from then on ``publish`` can put
+    the changes in place any number of times.
+    """
+    for name, change in changes.items():
+        change.rows.write.mode("overwrite").parquet(wh.path(f"{PENDING}/{name}"))
+    steps = spark.createDataFrame([(name, c.whole, list(c.emptied), None) for name, c in changes.items()], PLAN)
+    batch = loads.select(F.lit(None).cast("string").alias("table"), F.lit(None).cast("boolean").alias("whole"), F.lit(None).cast("array<date>").alias("emptied"), "loaded_at")
+    steps.unionByName(batch).write.mode("overwrite").parquet(wh.path(f"{PENDING}/{PLAN_TABLE}"))
+
+
+def publish(spark: SparkSession, wh: Warehouse) -> None:
+    """Put the recorded changes in place, then note the batch's loads as processed."""
+    plan = spark.read.schema(PLAN).parquet(wh.path(f"{PENDING}/{PLAN_TABLE}"))
+    for step in plan.where("table is not null").collect():  # one row per table
+        name, path = step["table"], wh.path(step["table"])
+        rows = spark.read.parquet(wh.path(f"{PENDING}/{name}"))
+        if name in MART_LAYOUT:
+            date_col, cluster_by, _ = MART_LAYOUT[name]
+            if step["whole"]:
+                write_mart(rows, path, date_col, cluster_by)
+            else:
+                overwrite_partitions(rows.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by), path, date_col)
+        elif step["whole"]:
+            write_fact(rows, path)
+        else:
+            overwrite_partitions(rows, path, FACT_PARTITION)
+            drop_partitions(spark, path, rows, FACT_PARTITION, step["emptied"])
+    plan.where("table is null").select("loaded_at").write.mode("append").parquet(wh.path(LEDGER))
+
+
+def finish_stopped_batch(spark: SparkSession, wh: Warehouse) -> None:
+    """Publish a batch whose plan is complete but whose loads are not noted as processed."""
+    if wh.has(spark, f"{PENDING}/{PLAN_TABLE}/_SUCCESS"):
+        through = spark.read.schema(PLAN).parquet(wh.path(f"{PENDING}/{PLAN_TABLE}")).agg(F.max("loaded_at")).first()[0]
+        done = processed_through(spark, wh)
+        if done is None or through is not None and through > done:
+            publish(spark, wh)
 
 
 def processed_through(spark: SparkSession, wh: Warehouse):
@@ -274,11 +318,10 @@ def apply_batch(
         source, spec = MART_SOURCES[name]
         existing_mart = _existing_mart(spark, wh, name)
         recomputed[name] = (incremental.recompute_groups(versions[source], loads, spec, existing_mart), existing_mart)
-    for name in fact_names:
-        merge_fact(spark, wh, name, versions[name], wh.has(spark, name))
-    for name in mart_names:
-        merge_mart(spark, wh, name, *recomputed[name])
-    loads.select("loaded_at").write.mode("append").parquet(wh.path(LEDGER))
+    changes = {name: fact_change(versions[name], wh.has(spark, name)) for name in fact_names}
+    changes |= {name: mart_change(name, *recomputed[name]) for name in mart_names}
+    record_changes(spark, wh, changes, loads)
+    publish(spark, wh)
 
 
 def refresh_incremental(
@@ -296,6 +339,7 @@ def refresh_incremental(
     ``facts_to_refresh`` and ``marts_to_refresh`` pick the tables; the facts a mart reads
     are always maintained with it.
     """
+    finish_stopped_batch(spark, wh)
     needed = set(facts_to_refresh) | {MART_SOURCES[m][0] for m in marts_to_refresh}
     fact_names = tuple(f for f in FACT_TABLES if f in needed)
     done = processed_through(spark, wh)

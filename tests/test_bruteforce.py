@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from frames import assert_same_rows
 from ragtrace.operators.quantiles import exact_percentiles
 from ragtrace.operators.turns import thread_sessions

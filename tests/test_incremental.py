@@ -7,7 +7,7 @@ import pytest
 
 import load_by_load as ref
 import staged_frames as sf
-from conftest import data_root
+from data_folders import data_root
 from frames import assert_same_rows, rows_of
 from ragtrace.operators.facts import NODE_EVAL_COLUMNS, RETRIEVED_DOC_COLUMNS, TURN_COLUMNS
 from ragtrace.operators.marts import COSTS_COLUMNS, PERFORMANCE_COLUMNS, SUCCESS_COLUMNS
@@ -70,6 +70,31 @@ def test_replaying_processed_loads_changes_nothing(spark):
     assert first == again
 
 
+STOPS = [("record_changes", 1), ("overwrite_partitions", 1), ("drop_partitions", 1), ("overwrite_partitions", 4)]
+
+
+@pytest.mark.parametrize("step, call", STOPS)
+def test_a_stopped_run_resumes_without_losing_turns(spark, expected, monkeypatch, step, call):
+    """Stop before, inside and between the writes of a batch; the next run ends like a clean one."""
+    staging = read_named(spark, os.path.join(data_root(), "sf0.001"), "turn_log")
+    wh = maintenance.Warehouse(tempfile.mkdtemp(prefix="wh-"))
+    work, calls = getattr(maintenance, step), []
+
+    def stopped(*args, **kwargs):
+        calls.append(step)
+        if len(calls) == call:
+            raise KeyboardInterrupt
+        return work(*args, **kwargs)
+
+    monkeypatch.setattr(maintenance, step, stopped)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.refresh_incremental(spark, staging, wh, 12)
+    monkeypatch.setattr(maintenance, step, work)
+    tables = maintenance.refresh_incremental(spark, staging, wh, 12)
+    for name, cols in COLUMNS.items():
+        assert_same_rows(tables[name], expected[name], cols, digits=9)
+
+
 def _costs_rows(df):
     return {
         (r["date"], r["graph_version"]): (r["query_count"], r["total_daily_cost"])

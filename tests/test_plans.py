@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from ragtrace.operators import incremental
 from ragtrace.plans import builds, maintenance, reports
 from ragtrace.sources.tables import read_staging, register_view, table_path
