@@ -45,7 +45,7 @@ MAX_FREQUENT = 1 << 17
 #: Shingles found in this many texts or more count as frequent.
 FREQUENT = 64
 #: A task counts shingles over this many at a time.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 2_000_000
 
 SURVEY = "doc_id long, n_shingles long, class long, shingle long, n long"
 PACKED = "fragment int, shingles binary, classes binary, sizes binary"
@@ -147,7 +147,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], text_col: str, frequent: Broadc
                     seen.add(own)
                     waiting.append((order.first(s, len(s) - -(-SHARED * len(s) // OUT_OF) + 1), own, len(s)))
                     held += len(waiting[-1][0])
-            if held >= COUNTED_AT_ONCE // 4:
+            if held >= COUNTED_AT_ONCE // 2:
                 yield packed()
                 waiting, held = [], 0
     if waiting:
