@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 from data_folders import data_root
 
 
+#: Spark's Python workers import the library too, wherever the tests are started.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
