@@ -30,7 +30,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragtrace.llm.common import stored
@@ -186,19 +186,17 @@ def _propose(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.Reco
     yield pa.record_batch([pa.array(owner[long]), none, none, pa.array(found[long].view(np.int64)), pa.array(size[long])], ["a", "b", "n", "shingle", "size"])
 
 
-def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Drops pairs whose first shingles prove that their sets cannot reach the threshold.
+def can_link(size_a: str, size_b: str, in_long_a: str, in_long_b: str, n: Column) -> Column:
+    """False where the first shingles prove that two sets cannot reach the threshold.
 
     ``n`` is the sum of the partial overlaps of the first shingles, long lists apart; of
     those, a pair shares at most as many as either class has (``in_long``). The first
     shingles of the class whose part of the global order ends earlier are missing from the
     other set unless they were counted, which bounds the whole overlap.
     """
-    of = lambda s: classes.select(F.col("class").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("size", "in_long")])
     after = lambda c: F.ceil(SHARED * F.col(c) / OUT_OF) - 1
-    most = F.greatest(after("size_a"), after("size_b")) + F.col("n") + F.least("in_long_a", "in_long_b")
-    enough = (SHARED + OUT_OF) * most >= SHARED * (F.col("size_a") + F.col("size_b"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
+    most = F.greatest(after(size_a), after(size_b)) + n + F.least(in_long_a, in_long_b)
+    return (SHARED + OUT_OF) * most >= SHARED * (F.col(size_a) + F.col(size_b))
 
 
 def row_filter(keys: DataFrame, max_bits: int = 1 << 27) -> tuple[int, np.ndarray]:
@@ -248,11 +246,21 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragment
     wanted = spark.sparkContext.broadcast(row_filter(keys))
     cut = docs.mapInArrow(partial(_segments, text_col="text", wanted=wanted, width=fragments), SEGMENTS)
     cut = stored(cut.groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part")), "segments")
-    left = pairs.join(cut.select(F.col("class").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("part").alias("part_a")), "a")
-    both = left.join(cut.select(F.col("class").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("part").alias("part_b")), ["b", "fragment"])
-    partial_overlap = both.select("a", "b", "size_a", "size_b", F.size(F.array_intersect("part_a", "part_b")).alias("n"))
-    total = partial_overlap.groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
-    return total.where(OUT_OF * F.col("n") >= SHARED * (F.col("size_a") + F.col("size_b") - F.col("n"))).select("a", "b")
+    piece = lambda s: cut.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), "fragment", F.col("part").alias(f"part_{s}"))
+
+    def overlaps(pairs: DataFrame, which: Column) -> DataFrame:
+        """Shingles in common and the length of both pieces, per pair and fragment."""
+        both = pairs.join(piece("a").where(which), "a").join(piece("b").where(which), ["b", "fragment"])
+        return both.select("a", "b", "size_a", "size_b", F.size("part_a").alias("of_a"), F.size("part_b").alias("of_b"), F.size(F.array_intersect("part_a", "part_b")).alias("n"))
+
+    reaches = lambda n: OUT_OF * n >= SHARED * (F.col("size_a") + F.col("size_b") - n)
+    # the first fragment rules out most pairs, whose other fragments then stay where they are;
+    # pairs without a common first fragment are too small to judge by it
+    begun = stored(overlaps(pairs, F.col("fragment") == 0), "first-overlaps")
+    hopeless = begun.where(~reaches(F.col("n") + F.least(F.col("size_a") - F.col("of_a"), F.col("size_b") - F.col("of_b")))).select("a", "b")
+    counted = begun.unionByName(overlaps(pairs.join(hopeless, ["a", "b"], "left_anti"), F.col("fragment") > 0))
+    total = counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
+    return total.where(reaches(F.col("n"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pivots: int = 16, fragments: int = 4, tasks: int | None = None) -> DataFrame:
@@ -282,23 +290,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(classes.join(in_long, "class", "left").withColumn("in_long", F.coalesce("in_long", F.lit(0))), "classes")
 
     met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n")), "met")
-    links = stored(linked_pairs(docs, stored(possible(met, classes), "pairs"), classes, fragments), "links")
+    of = lambda s: classes.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), F.col("in_long").alias(f"in_long_{s}"))
+    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b")
+    links = stored(linked_pairs(docs, stored(pairs, "pairs"), classes, fragments), "links")
     component = connected_components(links)
 
     # lists too long to compare whole: members outside a list's main component meet more of
     # the others, and those that still stand apart meet all
     place = F.row_number().over(Window.partitionBy("shingle").orderBy("class"))
-    long_lists = stored(long_lists.withColumn("place", place), "long-lists")
+    long_lists = stored(long_lists.join(classes.select("class", "in_long"), "class").withColumn("place", place), "long-lists")
     sizes = OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")
     once = (F.col("root_y") == F.col("main")) | (F.col("class_x") < F.col("class_y"))
     for reach in (16 * pivots, None):
         member = long_lists.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
         split = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low < high").select("shingle", "main")
-        x, y = (member.select("shingle", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "root")]) for s in "xy")
+        x, y = (member.select("shingle", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "in_long", "root")]) for s in "xy")
         y = (y if reach is None else y.where(F.col("place") <= reach)).drop("place")
-        rest = x.join(split, "shingle").where("root_x != main").join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & once & sizes)
+        rest = x.join(split, "shingle").where("root_x != main").join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & once & sizes & can_link("size_x", "size_y", "in_long_x", "in_long_y", F.lit(0)))
         rest = rest.select(F.least("class_x", "class_y").alias("a"), F.greatest("class_x", "class_y").alias("b")).distinct()
-        rest = stored(possible(rest.join(met.select("a", "b"), ["a", "b"], "left_anti").withColumn("n", F.lit(0)), classes), "late-pairs")
+        rest = stored(rest.join(met.select("a", "b"), ["a", "b"], "left_anti"), "late-pairs")
         if not rest.isEmpty():
             links = links.unionByName(stored(linked_pairs(docs, rest, classes, fragments), "links"))
             component = connected_components(links)
