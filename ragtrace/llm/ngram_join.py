@@ -15,8 +15,9 @@ searched and counted on its own, and partial overlaps are summed per pair.
    pivots, compared with all others, and the whole list is remembered.
 3. The sets of proposed classes are cut into fragments of the same order; each fragment
    counts the shingles that a pair has in common and the sums decide exactly.
-4. Links give connected components. From the remembered lists, pairs that are still in
-   different components are then compared as well, so no component stays split.
+4. Links give connected components. The pairs of the first pivots are counted first, the
+   others only where they are still in different components. From the remembered lists,
+   pairs that are still apart are then compared as well, so no component stays split.
 
 Shingles and sets are compared by 64-bit hashes. A chance collision needs billions of
 different texts before it becomes likely.
@@ -49,7 +50,7 @@ COUNTED_AT_ONCE = 2_000_000
 
 SURVEY = "doc_id long, n_shingles long, class long, shingle long, n long"
 PACKED = "fragment int, shingles binary, classes binary, sizes binary"
-PROPOSED = "a long, b long, n long, shingle long, size long"
+PROPOSED = "a long, b long, n long, pivot int, shingle long, size long"
 SEGMENTS = "class long, size long, fragment int, part array<long>"
 
 
@@ -181,9 +182,9 @@ def _propose(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.Reco
         pairs, where = np.unique(np.stack([owner[pivot], owner[at]], 1), axis=0, return_inverse=True)
         counted = np.bincount(where.ravel(), ~long[at], len(pairs)).astype(np.int64)
         none = pa.nulls(len(pairs), pa.int64())
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(counted), none, none], ["a", "b", "n", "shingle", "size"])
+        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(counted), pa.array(np.full(len(pairs), k, np.int32)), none, none], ["a", "b", "n", "pivot", "shingle", "size"])
     none = pa.nulls(int(long.sum()), pa.int64())
-    yield pa.record_batch([pa.array(owner[long]), none, none, pa.array(found[long].view(np.int64)), pa.array(size[long])], ["a", "b", "n", "shingle", "size"])
+    yield pa.record_batch([pa.array(owner[long]), none, none, none.cast(pa.int32()), pa.array(found[long].view(np.int64)), pa.array(size[long])], ["a", "b", "n", "pivot", "shingle", "size"])
 
 
 def can_link(size_a: str, size_b: str, in_long_a: str, in_long_b: str, n: Column) -> Column:
@@ -235,8 +236,8 @@ def _segments(batches: Iterator[pa.RecordBatch], text_col: str, wanted: Broadcas
                 yield pa.record_batch([pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.list_(pa.int64()))], ["class", "size", "fragment", "part"])
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragments: int) -> DataFrame:
-    """The pairs of classes whose sets reach the threshold, by summed partial overlaps.
+def cut_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragments: int) -> DataFrame:
+    """The sets of all classes in ``pairs``, one row per class and fragment.
 
     ``classes`` names the first document of each class, whose text gives the set.
     """
@@ -245,7 +246,11 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragment
     keys = classes.join(ends, "class").select(F.col("class").bitwiseXOR(F.coalesce("first", F.lit(-1))).alias("key"))
     wanted = spark.sparkContext.broadcast(row_filter(keys))
     cut = docs.mapInArrow(partial(_segments, text_col="text", wanted=wanted, width=fragments), SEGMENTS)
-    cut = stored(cut.groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part")), "segments")
+    return stored(cut.groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part")), "segments")
+
+
+def linked_pairs(cut: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of classes whose sets reach the threshold, by summed partial overlaps."""
     piece = lambda s: cut.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), "fragment", F.col("part").alias(f"part_{s}"))
 
     def overlaps(pairs: DataFrame, which: Column) -> DataFrame:
@@ -260,7 +265,14 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragment
     hopeless = begun.where(~reaches(F.col("n") + F.least(F.col("size_a") - F.col("of_a"), F.col("size_b") - F.col("of_b")))).select("a", "b")
     counted = begun.unionByName(overlaps(pairs.join(hopeless, ["a", "b"], "left_anti"), F.col("fragment") > 0))
     total = counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum("n").alias("n"))
-    return total.where(reaches(F.col("n"))).select("a", "b")
+    return stored(total.where(reaches(F.col("n"))).select("a", "b"), "links")
+
+
+def still_apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    for end in "ab":
+        pairs = pairs.join(component.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pivots: int = 16, fragments: int = 4, tasks: int | None = None) -> DataFrame:
@@ -289,10 +301,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     in_long = long_lists.groupBy("class").agg(F.count("*").alias("in_long"))
     classes = stored(classes.join(in_long, "class", "left").withColumn("in_long", F.coalesce("in_long", F.lit(0))), "classes")
 
-    met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n")), "met")
+    met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("pivot").alias("pivot")), "met")
     of = lambda s: classes.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), F.col("in_long").alias(f"in_long_{s}"))
-    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b")
-    links = stored(linked_pairs(docs, stored(pairs, "pairs"), classes, fragments), "links")
+    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b", "pivot")
+    pairs = stored(pairs, "pairs")
+    cut = cut_sets(docs, pairs, classes, fragments)
+    # the first pivot connects most of a family, whose other pairs cannot change anything
+    links = linked_pairs(cut, pairs.where("pivot = 0").select("a", "b"))
+    component = connected_components(links)
+    links = links.unionByName(linked_pairs(cut, stored(still_apart(pairs.where("pivot > 0"), component), "apart")))
     component = connected_components(links)
 
     # lists too long to compare whole: members outside a list's main component meet more of
@@ -310,7 +327,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rest = rest.select(F.least("class_x", "class_y").alias("a"), F.greatest("class_x", "class_y").alias("b")).distinct()
         rest = stored(rest.join(met.select("a", "b"), ["a", "b"], "left_anti"), "late-pairs")
         if not rest.isEmpty():
-            links = links.unionByName(stored(linked_pairs(docs, rest, classes, fragments), "links"))
+            links = links.unionByName(linked_pairs(cut_sets(docs, rest, classes, fragments), rest))
             component = connected_components(links)
             met = met.select("a", "b").unionByName(rest)
 
