@@ -239,19 +239,23 @@ def _segments(batches: Iterator[pa.RecordBatch], text_col: str, wanted: Broadcas
 def cut_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, fragments: int) -> DataFrame:
     """The sets of all classes in ``pairs``, one row per class and fragment.
 
-    ``classes`` names the first document of each class, whose text gives the set.
+    ``classes`` names the first document of each class, whose text gives the set. ``pairs``
+    has a column ``step`` that says when a pair is counted; ``needed`` lists the steps and
+    sides that use a class, so that each count shuffles only the sets it compares.
     """
     spark = docs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    end = lambda s: pairs.select(F.col(s).alias("class"), F.concat("step", F.lit(f" {s}")).alias("use"))
+    ends = stored(end("a").unionByName(end("b")).groupBy("class").agg(F.collect_set("use").alias("needed")), "ends")
     keys = classes.join(ends, "class").select(F.col("class").bitwiseXOR(F.coalesce("first", F.lit(-1))).alias("key"))
     wanted = spark.sparkContext.broadcast(row_filter(keys))
     cut = docs.mapInArrow(partial(_segments, text_col="text", wanted=wanted, width=fragments), SEGMENTS)
-    return stored(cut.groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part")), "segments")
+    cut = cut.repartition("class").groupBy("class", "fragment").agg(F.first("size").alias("size"), F.first("part").alias("part"))
+    return stored(cut.join(ends, "class"), "segments")
 
 
-def linked_pairs(cut: DataFrame, pairs: DataFrame) -> DataFrame:
+def linked_pairs(cut: DataFrame, pairs: DataFrame, step: str) -> DataFrame:
     """The pairs of classes whose sets reach the threshold, by summed partial overlaps."""
-    piece = lambda s: cut.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), "fragment", F.col("part").alias(f"part_{s}"))
+    piece = lambda s: cut.where(F.array_contains("needed", f"{step} {s}")).select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), "fragment", F.col("part").alias(f"part_{s}"))
 
     def overlaps(pairs: DataFrame, which: Column) -> DataFrame:
         """Shingles in common and the length of both pieces, per pair and fragment."""
@@ -303,13 +307,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("pivot").alias("pivot")), "met")
     of = lambda s: classes.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), F.col("in_long").alias(f"in_long_{s}"))
-    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b", "pivot")
+    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b", F.when(F.col("pivot") == 0, "first").otherwise("more").alias("step"))
     pairs = stored(pairs, "pairs")
     cut = cut_sets(docs, pairs, classes, fragments)
     # the first pivot connects most of a family, whose other pairs cannot change anything
-    links = linked_pairs(cut, pairs.where("pivot = 0").select("a", "b"))
+    links = linked_pairs(cut, pairs.where("step = 'first'").select("a", "b"), "first")
     component = connected_components(links)
-    links = links.unionByName(linked_pairs(cut, stored(still_apart(pairs.where("pivot > 0"), component), "apart")))
+    links = links.unionByName(linked_pairs(cut, stored(still_apart(pairs.where("step = 'more'"), component), "apart"), "more"))
     component = connected_components(links)
 
     # lists too long to compare whole: members outside a list's main component meet more of
@@ -327,7 +331,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rest = rest.select(F.least("class_x", "class_y").alias("a"), F.greatest("class_x", "class_y").alias("b")).distinct()
         rest = stored(rest.join(met.select("a", "b"), ["a", "b"], "left_anti"), "late-pairs")
         if not rest.isEmpty():
-            links = links.unionByName(linked_pairs(cut_sets(docs, rest, classes, fragments), rest))
+            links = links.unionByName(linked_pairs(cut_sets(docs, rest.withColumn("step", F.lit("late")), classes, fragments), rest, "late"))
             component = connected_components(links)
             met = met.select("a", "b").unionByName(rest)
 
