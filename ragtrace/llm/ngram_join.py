@@ -13,7 +13,10 @@ searched and counted on its own, and partial overlaps are summed per pair.
    shuffled, packed by fragment, and each fragment proposes pairs of classes whose sizes
    can match. Where many classes meet in one shingle, the few with the smallest hashes are
    pivots, compared with all others, and the whole list is remembered.
-3. The sets of proposed classes are cut into fragments of the same order; each fragment
+3. Each class has a sketch of 512 bits, whether an odd number of its shingles falls on a
+   position. Bits that differ between two sketches prove as many shingles that only one set
+   has, which rules out most proposed pairs that are not links.
+   The sets of the others are cut into fragments of the same order; each fragment
    counts the shingles that a pair has in common and the sums decide exactly.
 4. Links give connected components. The pairs of the first pivots are counted first, the
    others only where they are still in different components. From the remembered lists,
@@ -48,7 +51,10 @@ FREQUENT = 64
 #: A task counts shingles over this many at a time.
 COUNTED_AT_ONCE = 2_000_000
 
-SURVEY = "doc_id long, n_shingles long, class long, shingle long, n long"
+#: Columns of a set's sketch, 64 bits each.
+SKETCH = [f"sketch{k}" for k in range(8)]
+
+SURVEY = "doc_id long, n_shingles long, class long, shingle long, n long, " + ", ".join(f"{c} long" for c in SKETCH)
 PACKED = "fragment int, shingles binary, classes binary, sizes binary"
 PROPOSED = "a long, b long, n long, pivot int, shingle long, size long"
 SEGMENTS = "class long, size long, fragment int, part array<long>"
@@ -69,19 +75,38 @@ def set_class(shingle_set: np.ndarray) -> int:
     return int(mix(mix(shingle_set ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True) + np.uint64(len(shingle_set)))[0].view(np.int64))
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of 64-bit numbers per set: the parity of its shingles on each bit position."""
+    bits = 64 * len(SKETCH)
+    odd = np.zeros((len(sets), bits), np.uint8)
+    for row, s in zip(odd, sets, strict=True):
+        row[:] = np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd, axis=1).view(np.int64)
+
+
+def sketches_allow(a: str, b: str) -> Column:
+    """False where the sketches of two sets prove that they cannot reach the threshold.
+
+    ``a`` and ``b`` are the suffixes of both sides' columns.
+    """
+    differ = sum((F.bit_count(F.col(f"{c}_{a}").bitwiseXOR(F.col(f"{c}_{b}"))) for c in SKETCH), F.lit(0))
+    return (OUT_OF + SHARED) * differ <= (OUT_OF - SHARED) * (F.col(f"size_{a}") + F.col(f"size_{b}"))
+
+
 def _survey(batches: Iterator[pa.RecordBatch], text_col: str, id_col: str) -> Iterator[pa.RecordBatch]:
     hasher, waiting, held = WordHasher(), [], 0
+    names = ["doc_id", "n_shingles", "class", "shingle", "n", *SKETCH]
 
     def repeated() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(waiting or [np.zeros(0, np.uint64)]), return_counts=True)
         found, n = found[n > 1].view(np.int64), n[n > 1]
         none = pa.nulls(len(found), pa.int64())
-        return pa.record_batch([none, none, none, pa.array(found), pa.array(n)], ["doc_id", "n_shingles", "class", "shingle", "n"])
+        return pa.record_batch([none, none, none, pa.array(found), pa.array(n), *[none] * len(SKETCH)], names)
 
     for batch in batches:
         for part, sets in shingle_sets(batch, text_col, hasher):
             none = pa.nulls(len(sets), pa.int64())
-            yield pa.record_batch([part.column(id_col).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()), none, none], ["doc_id", "n_shingles", "class", "shingle", "n"])
+            yield pa.record_batch([part.column(id_col).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()), none, none, *map(pa.array, sketches(sets).T)], names)
             waiting += sets
             held += sum(map(len, sets))
             if held >= COUNTED_AT_ONCE:
@@ -301,13 +326,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     proposed = stored(packed.repartition(tasks, "fragment").mapInArrow(partial(_propose, pivots=pivots), PROPOSED), "shingle-pairs")
 
     long_lists = proposed.where("shingle is not null").select(F.col("a").alias("class"), "shingle", "size")
-    classes = survey.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"))
+    classes = survey.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), *[F.first(c).alias(c) for c in SKETCH])
     in_long = long_lists.groupBy("class").agg(F.count("*").alias("in_long"))
     classes = stored(classes.join(in_long, "class", "left").withColumn("in_long", F.coalesce("in_long", F.lit(0))), "classes")
 
     met = stored(proposed.where("shingle is null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("pivot").alias("pivot")), "met")
-    of = lambda s: classes.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), F.col("in_long").alias(f"in_long_{s}"))
-    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n"))).select("a", "b", F.when(F.col("pivot") == 0, "first").otherwise("more").alias("step"))
+    of = lambda s: classes.select(F.col("class").alias(s), F.col("size").alias(f"size_{s}"), F.col("in_long").alias(f"in_long_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in SKETCH])
+    pairs = met.join(of("a"), "a").join(of("b"), "b").where(can_link("size_a", "size_b", "in_long_a", "in_long_b", F.col("n")) & sketches_allow("a", "b")).select("a", "b", F.when(F.col("pivot") == 0, "first").otherwise("more").alias("step"))
     pairs = stored(pairs, "pairs")
     cut = cut_sets(docs, pairs, classes, fragments)
     # the first pivot connects most of a family, whose other pairs cannot change anything
@@ -319,15 +344,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # lists too long to compare whole: members outside a list's main component meet more of
     # the others, and those that still stand apart meet all
     place = F.row_number().over(Window.partitionBy("shingle").orderBy("class"))
-    long_lists = stored(long_lists.join(classes.select("class", "in_long"), "class").withColumn("place", place), "long-lists")
+    long_lists = stored(long_lists.join(classes.select("class", "in_long", *SKETCH), "class").withColumn("place", place), "long-lists")
     sizes = OUT_OF * F.least("size_x", "size_y") >= SHARED * F.greatest("size_x", "size_y")
     once = (F.col("root_y") == F.col("main")) | (F.col("class_x") < F.col("class_y"))
     for reach in (16 * pivots, None):
         member = long_lists.join(component.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
         split = member.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low < high").select("shingle", "main")
-        x, y = (member.select("shingle", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "in_long", "root")]) for s in "xy")
+        x, y = (member.select("shingle", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "in_long", "root", *SKETCH)]) for s in "xy")
         y = (y if reach is None else y.where(F.col("place") <= reach)).drop("place")
-        rest = x.join(split, "shingle").where("root_x != main").join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & once & sizes & can_link("size_x", "size_y", "in_long_x", "in_long_y", F.lit(0)))
+        rest = x.join(split, "shingle").where("root_x != main").join(y, "shingle").where((F.col("root_x") != F.col("root_y")) & once & sizes & can_link("size_x", "size_y", "in_long_x", "in_long_y", F.lit(0)) & sketches_allow("x", "y"))
         rest = rest.select(F.least("class_x", "class_y").alias("a"), F.greatest("class_x", "class_y").alias("b")).distinct()
         rest = stored(rest.join(met.select("a", "b"), ["a", "b"], "left_anti"), "late-pairs")
         if not rest.isEmpty():
