@@ -117,6 +117,16 @@ def _own_text(node: Node) -> str:
 
 def _pairs(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
     """Children of two matched nodes paired in order, as many as possible."""
+    same = 0  # equal labels at the start always belong to a largest pairing
+    while same < min(len(a), len(b)) and a[same].label == b[same].label:
+        same += 1
+    return [*zip(a[:same], b[:same], strict=True), *_paired_rest(a[same:], b[same:])]
+
+
+def _paired_rest(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
+    """A largest pairing in order of two lists that start differently."""
+    if not a or not b:
+        return []
     if len(a) * len(b) > MAX_GRID:
         out, j = [], 0
         for x in a:
@@ -141,18 +151,24 @@ def _pairs(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
     return out
 
 
-def align(reference: Node, page: Node) -> list[tuple[int, Node, Node]]:
-    """Matched nodes of two trees, numbered by their place in the reference."""
+def numbered(reference: Node) -> dict[Node, int]:
+    """The nodes of a tree, numbered by their place."""
     number, waiting = {}, [reference]
     while waiting:
         node = waiting.pop()
-        number[id(node)] = len(number)
+        number[node] = len(number)
         waiting += node.children
-    out, waiting = [], [(reference, page)]
+    return number
+
+
+def align(reference: dict[Node, int], page: Node) -> list[tuple[int, Node, Node]]:
+    """Matched nodes of a numbered reference and a page, without the page's skipped parts."""
+    out, waiting = [], [(next(iter(reference)), page)]
     while waiting:
         a, b = waiting.pop()
-        out.append((number[id(a)], a, b))
-        waiting += _pairs(a.children, b.children)
+        if not b.skipped:
+            out.append((reference[a], a, b))
+            waiting += _pairs(a.children, b.children)
     return out
 
 
@@ -168,15 +184,17 @@ def page_text(tree: _Tree, template: set[int]) -> str:
 
 
 class _References:
-    """Parsed reference trees of the hosts a task meets; the latest one is kept."""
+    """Numbered reference trees of the hosts a task meets; the latest ones are kept."""
 
-    def __init__(self) -> None:
-        self.html, self.root = None, None
+    def __init__(self, kept: int = 64) -> None:
+        self.kept, self.trees = kept, {}
 
-    def __call__(self, html: str) -> Node:
-        if html != self.html:
-            self.html, self.root = html, parse(html).root
-        return self.root
+    def __call__(self, html: str) -> dict[Node, int]:
+        tree = self.trees.pop(html, None) or numbered(parse(html).root)
+        self.trees[html] = tree
+        if len(self.trees) > self.kept:
+            del self.trees[next(iter(self.trees))]
+        return tree
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +206,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if html == example:
                 continue  # a copy says nothing about what varies
             for k, a, b in align(reference(example), parse(html).root):
-                if not b.skipped and (text := _own_text(a)):
+                if text := _own_text(a):
                     matched[host.as_py(), k] += 1
                     equal[host.as_py(), k] += text == _own_text(b)
         if len(matched) > 100_000:
