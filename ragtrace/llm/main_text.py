@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ragtrace.llm.common import stored
+
 #: Elements that never hold the article, and words in class, id or role that mark such parts.
 SKIPPED_TAGS = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe svg object menu dialog".split())
 SKIPPED_ROLES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo|menu|nav\w*|breadcrumbs?|header|footer|sidebar|side|cookies?|consent|notice|popup|modal|comments?|replies|related|share|social|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I)
@@ -35,6 +37,10 @@ SIBLINGS = frozenset("p li dt dd tr td th option".split())
 CONSTANT, FEWEST = 0.8, 5
 #: Above this many comparisons of two child lists, equal labels are paired in order.
 MAX_GRID = 4096
+#: Reference pages go to every executor up to this many bytes in all.
+MAX_BROADCAST = 32 << 20
+#: Beyond it, the pages of each host are dealt over this many groups.
+SPREAD = 64
 _SPACE = re.compile(r"\s+")
 
 
@@ -186,7 +192,7 @@ def page_text(tree: _Tree, template: set[int]) -> str:
 class _References:
     """Numbered reference trees of the hosts a task meets; the latest ones are kept."""
 
-    def __init__(self, kept: int = 64) -> None:
+    def __init__(self, kept: int = 256) -> None:
         self.kept, self.trees = kept, {}
 
     def __call__(self, html: str) -> dict[Node, int]:
@@ -234,21 +240,35 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def _beside_pages(rows: DataFrame, hosts: DataFrame, small: bool, how: str) -> DataFrame:
+    """Joins a table of one row per host to the pages, which stay where they are if it is small."""
+    if small:
+        return rows.join(F.broadcast(hosts), "host", how)
+    rows = rows.withColumn("deal", F.pmod(F.xxhash64("page_id", "html"), F.lit(SPREAD)))
+    return rows.join(hosts.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))), ["host", "deal"], how)
+
+
+def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", max_broadcast: int = MAX_BROADCAST) -> DataFrame:
     """Main text of every page: page_id, url and text.
 
     White space inside a block becomes one space, blocks are joined by one space in page
     order, character references are decoded. Missing or empty pages give an empty text, a
     missing url belongs to a host of its own. One row per input row; other columns are
     ignored. An empty table gives an empty result.
+
+    The reference pages are sent to every executor if they have at most ``max_broadcast``
+    bytes in all; otherwise pages and references are shuffled. The result is the same.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     # hosts with few pages cannot show what is constant; the others give their smallest page
     smallest = F.min_by("html", F.struct(F.length("html"), F.xxhash64("html")))
     examples = rows.where("html is not null").groupBy("host").agg(smallest.alias("reference"), F.count("*").alias("n")).where(F.col("n") > FEWEST).drop("n")
-    votes = rows.join(examples, "host").select("host", "html", "reference").mapInArrow(_votes, "host string, node int, pages long, equal long")
+    examples = stored(examples, "reference-pages")
+    total = examples.agg(F.sum(F.octet_length("reference") + F.octet_length("host"))).first()[0] or 0
+    small = total <= max_broadcast
+    votes = _beside_pages(rows, examples, small, "inner").select("host", "html", "reference").mapInArrow(_votes, "host string, node int, pages long, equal long")
     summed = votes.groupBy("host", "node").agg(F.sum("pages").alias("pages"), F.sum("equal").alias("equal"))
     constant = summed.where((F.col("pages") >= FEWEST) & (F.col("equal") >= CONSTANT * F.col("pages"))).groupBy("host").agg(F.collect_list("node").alias("constant"))
     wrappers = examples.join(constant, "host")
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "reference", "constant").mapInArrow(_extract, "page_id long, url string, text string")
+    return _beside_pages(rows, wrappers, small, "left").select("page_id", "url", "html", "reference", "constant").mapInArrow(_extract, "page_id long, url string, text string")

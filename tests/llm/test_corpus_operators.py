@@ -222,3 +222,13 @@ def test_neighbours_recall_and_exact_scores(spark):
         assert sorted(got[q]) == list(range(1, 21)) and all(s == pytest.approx(exact[q][i], abs=1e-9) for i, s in got[q].values())
         hits += len(set(best) & {i for i, _ in got[q].values()})
     assert len(got) == 45 and hits >= 0.9 * 900
+
+
+def test_page_texts_do_not_depend_on_how_references_travel(spark):
+    page = lambda i: f"<html><body><div><p>Same line on all pages</p></div><div><p>Story {i} told &amp; done</p><p>part {i * i}</p></div></body></html>"
+    rows = [(i, f"http://{'busy' if i % 4 else 'quiet'}.example/{i}", page(i)) for i in range(40)] + [(3, None, None), (3, "http://busy.example/3", page(3))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = [sorted(map(tuple, main_text.extract_main_text(pages, max_broadcast=n).collect()), key=str) for n in (0, 1 << 20)]
+    assert texts[0] == texts[1]
+    assert len(texts[0]) == len(rows)
+    assert (7, "http://busy.example/7", "Story 7 told & done part 49") in texts[0]
