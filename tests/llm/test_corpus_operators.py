@@ -182,6 +182,28 @@ def test_personal_data_follows_the_strict_patterns(spark):
     assert personal_data.redact(spark.createDataFrame([(1, texts[3])], "doc_id long, text string")).first().text == "call <phone>."
 
 
+@pytest.mark.parametrize("known", [0, 300])
+def test_personal_data_in_looser_forms_is_redacted(spark, known):
+    """The addresses and numbers are made up for the test."""
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    strict = [f"we saw {rng.choice(('a', 'b.c', 'xy'))}{i}@mail{i % 7}.example.com and +1 ({rng.randint(200, 999)}) 555-{digits(4)} or 10.{i % 256}.3.{i % 99} then 4111 1111 1111 1111 end" for i in range(known)]
+    loose = {
+        "ask jane.doe [at] example [dot] com. Then go": "ask <email>. Then go",
+        "ask jane at example dot org today": "ask <email> today",
+        "ring (743) 555-3824 or 743.555.3825, soon": "ring <phone> or <phone>, soon",
+        "pay by 4111.1111.1111.1111 now": "pay by <card> now",
+        "host 10 . 0 . 0 . 17.": "host <ip>.",
+    }
+    plain = ["on 2024-01-10 or 17.05.2019", "from 1998-2004", "meet (at) 10.30", "number 4111.1111.1111.1112 is wrong", "look at example.com", "part 1 . 2 . 300 . 4"]
+    texts = [*loose, *plain, *strict]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [got[i] for i in range(len(loose) + len(plain))] == [*loose.values(), *plain]
+    spans = {r.doc_id: (r.valid, r.spans) for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == ("", "email:4:35")
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(2).random((600, 3))
     y = ((x[:, 0] > 0.5) & (x[:, 1] > 0.5)).astype(float)
