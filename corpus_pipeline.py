@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1024 tokens."""
+    """Every document's token ids with their place in sequences of 1024 tokens."""
     return packed_documents(docs)
 
 

@@ -36,15 +36,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
 
 
+def _token_pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every tokenised piece in sequences of 1024 tokens."""
-    return packed_documents(_table(spark, data_dir, "documents"))
+    """The place of every tokenised piece in sequences of 1024 tokens; ids are given by a checksum."""
+    pieces = _token_pieces(_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Tokenise documents and place their pieces; ids are given by position and checksum."""
-    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """Tokenise documents and place their pieces, with all token ids, in sequences of 1024 tokens."""
+    return packing.pack(_token_pieces(docs)).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ragtrace.llm import boosting, language, main_text, mixing, neighbours, ngram_join, packing, personal_data, quality_classifier, quality_rules, secret_scan
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, rank int, label string"
@@ -163,6 +164,17 @@ def test_packing_keeps_every_token_in_place(docs):
     assert len(places) <= -(-sum(r.length for r in rows) // 1024) + 1
 
 
+def test_packed_corpus_can_be_read_as_text(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    texts = {1: "a first text", 2: "another, longer text " * 400, 3: ""}
+    rows = corpus_pipeline.packing(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = packing.byte_encoder(f.read())
+    ids = {i: np.frombuffer(b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i), "<u4") for i in texts}
+    assert {i: encoder.decode(v[:-1].tolist()) for i, v in ids.items()} == texts
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = np.random.default_rng(1).integers(0, 40, 129)
     counts[0] = 0
