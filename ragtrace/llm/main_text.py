@@ -8,7 +8,8 @@ nearly everywhere, the node is part of the template; nodes with varying text are
 hold content. A page's text is what its slots and unmatched nodes hold.
 
 Varying text also fills menus, adverts and reader comments. Their subtrees are left out by
-their role, and where a page marks its article, only the article counts.
+their role. Marked articles are evidence: what remains outside them is left out too if it is
+short beside the longest article.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
 #: Share of a host's pages on which a node must read the same to be template, and the fewest such pages.
 CONSTANT, FEWEST = 0.8, 5
+#: Text outside articles counts if it has more than this share of the longest article's length.
+OUTSIDE = 0.5
 #: Above this many comparisons of two child lists, equal labels are paired in order.
 MAX_GRID = 4096
 #: Reference pages go to every executor up to this many bytes in all.
@@ -180,13 +183,14 @@ def align(reference: dict[Node, int], page: Node) -> list[tuple[int, Node, Node]
 
 def page_text(tree: _Tree, template: set[int]) -> str:
     """Text of the page's content blocks, joined by one space; ``template`` holds ids of nodes left out."""
-    out = []
+    found, sizes = [], Counter()
     for block, owner in zip(tree.blocks, tree.owner, strict=True):
-        if owner is not None or not tree.articles:
-            text = _SPACE.sub(" ", "".join(data for node, data in block if id(node) not in template)).strip()
-            if text:
-                out.append(text)
-    return " ".join(out)
+        text = _SPACE.sub(" ", "".join(data for node, data in block if id(node) not in template)).strip()
+        if text:
+            found.append((owner, text))
+            sizes[owner] += len(text)
+    outside = sizes.pop(None, 0) > OUTSIDE * max(sizes.values(), default=0)
+    return " ".join(text for owner, text in found if outside or owner is not None)
 
 
 class _References:

@@ -236,6 +236,18 @@ def test_main_text_drops_template_and_roles(spark):
     assert got == {i: f"Story {i} & more second line" for i in range(9)} | {20: "", 21: "", 22: "A b"}
 
 
+def main_texts(spark, pages):
+    rows = [(i, "http://a.example/x", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_story_outside_of_teaser_articles_is_kept(spark):
+    story = lambda i: f"Story {i} goes on for quite a while and says {i * i} things"
+    page = lambda i: f"<body><div>Shared notice</div><div><p>{story(i)}</p><p>{story(i + 50)}</p></div><article>Teaser {i}</article></body>"
+    got = main_texts(spark, map(page, range(9)))
+    assert all(f"{story(i)} {story(i + 50)}" in got[i] and "Shared" not in got[i] for i in range(9))
+
+
 def test_page_language_uses_all_evidence(spark):
     known = spark.createDataFrame([("the cat and the dog with the hat", "en"), ("der hund und die katze mit dem hut", "de"), (None, "en"), ("x", None)], "text string, lang string")
     rows = [(1, "http://a.example/1", "<html lang=de>the dog and the cat"), (2, "http://a.example/de/2", "<html lang='de'><p>und die katze mit dem hund"), (3, None, None)]
