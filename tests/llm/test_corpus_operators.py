@@ -248,6 +248,27 @@ def test_story_outside_of_teaser_articles_is_kept(spark):
     assert all(f"{story(i)} {story(i + 50)}" in got[i] and "Shared" not in got[i] for i in range(9))
 
 
+def test_template_is_found_behind_long_and_shifted_lists(spark):
+    end = "<div>Same line one</div><div>Same line two</div><h4>Same line three</h4>"
+    page = lambda i: f"<body>{'<div>New</div>' if i % 2 else ''}<div><p>Same start</p></div>{''.join(f'<p>{i} {k}</p>' for k in range(1400 if i == 7 else i + 1))}{end}</body>"
+    got = main_texts(spark, map(page, range(12)))
+    assert all(got[i].removeprefix("New ") == " ".join(f"{i} {k}" for k in range(1400 if i == 7 else i + 1)) for i in range(12))
+
+
+def test_pairing_is_the_best_one_however_it_is_computed(monkeypatch):
+    rng = np.random.default_rng(8)
+    for n, m in ((1, 9), (7, 5), (12, 30)):
+        w = rng.integers(0, 4, (n, m))
+        best = np.zeros((n + 1, m + 1), int)
+        for i, j in itertools.product(range(n), range(m)):
+            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + w[i, j])
+        for grid in (4, 1 << 20):
+            monkeypatch.setattr(main_text, "MAX_GRID", grid)
+            pairs = sorted(main_text._best_pairs(n, m, lambda i: w[i]))
+            assert sum(w[i, j] for i, j in pairs) == best[-1, -1]
+            assert all(a[0] < b[0] and a[1] < b[1] for a, b in itertools.pairwise(pairs))
+
+
 def test_page_language_uses_all_evidence(spark):
     known = spark.createDataFrame([("the cat and the dog with the hat", "en"), ("der hund und die katze mit dem hut", "de"), (None, "en"), ("x", None)], "text string, lang string")
     rows = [(1, "http://a.example/1", "<html lang=de>the dog and the cat"), (2, "http://a.example/de/2", "<html lang='de'><p>und die katze mit dem hund"), (3, None, None)]
