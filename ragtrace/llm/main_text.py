@@ -17,6 +17,7 @@ short beside the longest article.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -25,7 +26,7 @@ from html.parser import HTMLParser
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragtrace.llm.common import stored
@@ -238,8 +239,9 @@ class Matcher:
         labels = [x.label for x in a]
         if labels == [y.label for y in b] and len(set(labels)) == len(labels):
             return list(zip(a, b, strict=True))
-        same = lambda x, y: x.shape == y.shape and x.whole == y.whole
-        start, end = 0, 0  # equal subtrees at either end always belong to a best pairing
+        common = {x.whole for x in a} & {y.whole for y in b}
+        same = lambda x, y: x.shape == y.shape and (x.whole == y.whole or not (x.whole in common or y.whole in common))
+        start, end = 0, 0  # equal shapes at either end belong to a best pairing if no equal text is elsewhere
         while start < min(len(a), len(b)) and same(a[start], b[start]):
             start += 1
         while end < min(len(a), len(b)) - start and same(a[-1 - end], b[-1 - end]):
@@ -296,6 +298,18 @@ def page_text(tree: _Tree, template: set[int]) -> str:
     return " ".join(text for owner, text in found if outside or owner is not None)
 
 
+def _structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The structure of every page that has text, as a number, and how many paths it has."""
+    for batch in batches:
+        rows = []
+        for host, key, html in zip(*(batch.column(c) for c in ("host", "key", "html")), strict=True):
+            tree = parse(html.as_py())
+            if any(data.strip() for block in tree.blocks for _, data in block):
+                paths = structure(tree.root)
+                rows.append((host.as_py(), key.as_py(), zlib.crc32("\n".join(sorted(paths)).encode("utf-8", "replace")), len(paths)))
+        yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.int32()))], ["host", "key", "structure", "paths"])
+
+
 class _References:
     """The references of each host, parsed when a page needs them.
 
@@ -389,10 +403,17 @@ def _with_references(rows: DataFrame, references: DataFrame, small: bool, step:
 
 
 def _reference_pages(rows: DataFrame) -> DataFrame:
-    """The smallest page of each host: host, no and html."""
-    smallest = F.min_by("html", F.struct(F.length("html"), F.xxhash64("html")))
-    examples = rows.where("html is not null").groupBy("host").agg(smallest.alias("html"), F.count("*").alias("n"))
-    return examples.where(F.col("n") > FEWEST).select("host", F.lit(0).alias("no"), "html")  # fewer pages cannot show what is constant
+    """Pages of the most frequent structures of each host: host, no and html."""
+    pages = rows.where("length(html) > 0").select("host", "html", F.xxhash64("html").alias("key"))
+    found = pages.mapInArrow(_structures, "host string, key long, structure long, paths int")
+    groups = found.groupBy("host", "structure").agg(F.count("*").alias("n"), F.max("paths").alias("paths"), F.min("key").alias("a"), F.max("key").alias("b"), F.min_by("key", F.xxhash64("key")).alias("c"))
+    groups = stored(groups, "page-structures")
+    totals = groups.groupBy("host").agg(F.sum("n").alias("total")).where(F.col("total") > FEWEST)  # fewer pages cannot show what is constant
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), F.desc("paths"), "structure"))
+    best = groups.join(totals, "host", "left_semi").withColumn("rank", rank).where(F.col("rank") <= GROUPS).where((F.col("rank") == 1) | (F.col("n") > FEWEST))
+    picked = best.select("host", "rank", F.posexplode(F.array_distinct(F.array("a", "b", "c"))).alias("k", "key"))
+    picked = picked.select("host", "key", ((F.col("rank") - 1) * EXAMPLES + F.col("k")).cast("int").alias("no"))
+    return pages.join(picked, ["host", "key"]).groupBy("host", "no").agg(F.min("html").alias("html"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", max_broadcast: int = MAX_BROADCAST) -> DataFrame:

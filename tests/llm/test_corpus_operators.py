@@ -248,6 +248,13 @@ def test_story_outside_of_teaser_articles_is_kept(spark):
     assert all(f"{story(i)} {story(i + 50)}" in got[i] and "Shared" not in got[i] for i in range(9))
 
 
+def test_template_is_found_beside_empty_and_stub_pages(spark):
+    page = lambda i: f"<body><div class=top><p>Shared notice</p></div><div class=story><p>Story {i}</p></div></body>"
+    other = lambda i: f"<body><section class=x><p>Other {i}</p><p>Same end</p></section></body>"
+    got = main_texts(spark, ["", " ", "<body>gone</body>", *map(page, range(3, 20)), *map(other, range(20, 30))])
+    assert got == {0: "", 1: "", 2: "gone"} | {i: f"Story {i}" for i in range(3, 20)} | {i: f"Other {i}" for i in range(20, 30)}
+
+
 def test_template_is_found_behind_long_and_shifted_lists(spark):
     end = "<div>Same line one</div><div>Same line two</div><h4>Same line three</h4>"
     page = lambda i: f"<body>{'<div>New</div>' if i % 2 else ''}<div><p>Same start</p></div>{''.join(f'<p>{i} {k}</p>' for k in range(1400 if i == 7 else i + 1))}{end}</body>"
