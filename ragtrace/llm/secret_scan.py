@@ -1,6 +1,7 @@
 """Secrets in texts: a wide search whose false alarms a random forest removes.
 
-Candidates are long words that mix letters and digits. Commit ids, checksums and sample
+Candidates are long words that mix letters and digits, and values of any kind that follow a
+name such as "password" or an equals sign. Commit ids, checksums and sample
 values look alike, so a random forest judges each candidate by its length, the changes
 between kinds of characters, how much of it common words cover, the path of its document
 and the words around it. It learns from findings that people have labelled. Everything runs
@@ -22,6 +23,9 @@ VALUE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
 #: Words that sample values and ordinary identifiers are made of.
 DICTIONARY = "example sample dummy placeholder changeme test demo your secret token password user admin data name file value default config public http index page main".split()
 NAMES_SECRET = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+#: A shorter value, or one of letters or digits only, at the end of a text that names or assigns it.
+NAMED_VALUE = NAMES_SECRET + r"""[\w.\-]*["'`]?\s*(?:=>|:=|[:=\s])\s*["'`]?([^\s"'`,;<>()\[\]{}=]{6,})[^\s=]*$"""
+ASSIGNED_VALUE = r"""\w["'`]?\s*(?:=>|:=|=)\s*["'`]?([^\s"'`,;<>()\[\]{}=]{6,})[^\s=]*$"""
 NAMES_OTHER = r"(?i)(commit|sha\d*\b|md5|checksum|digest|hash|uuid|guid|revision|etag|build|version|example|sample)"
 SAMPLE_PATH = r"(?i)(test|example|sample|fixture|doc|mock|demo)"
 
@@ -34,13 +38,19 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     All other columns of ``docs`` are dropped. Missing texts have no candidates; a missing
     path counts as one without hints.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), text_words(F.col(text_col)).alias("words"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), text_words(F.col(text_col)).alias("words"), (F.col(text_col).contains("=") | F.col(text_col).rlike(NAMES_SECRET)).alias("names"))
     around = lambda w, i: F.struct(i.alias("word"), w.alias("w"), F.concat_ws(" ", F.get("words", i - 3), F.get("words", i - 2), F.get("words", i - 1)).alias("before"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"))
     long = lambda w: (F.length(w["w"]) >= 16) & w["w"].rlike("[0-9]") & w["w"].rlike("[A-Za-z]") & w["w"].rlike(VALUE)
+    phrase = lambda p: F.concat_ws(" ", F.get("words", p["i"] - 2), F.get("words", p["i"] - 1), p["w"])
+    named = lambda p: phrase(p).rlike(NAMED_VALUE) | phrase(p).rlike(ASSIGNED_VALUE)
     # pairs of word and place first, so that neighbours are looked up for candidates only
-    placed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("w"), i.alias("i"))), long)
+    placed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda p: long(p) | (F.col("names") & (F.length(p["w"]) >= 6) & named(p)))
     found = rows.select("doc_id", "path", F.explode(F.transform(placed, lambda p: around(p["w"], p["i"]))).alias("c")).select("doc_id", "path", "c.*")
-    found = found.withColumn("value", F.explode(F.regexp_extract_all("w", F.lit(VALUE), F.lit(0)))).where(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    mixed = F.filter(F.regexp_extract_all("w", F.lit(VALUE), F.lit(0)), lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
+    ending = F.concat_ws(" ", "before", "w")
+    found = found.withColumn("mixed", mixed).withColumn("other", F.array_distinct(F.array(F.regexp_extract(ending, NAMED_VALUE, 2), F.regexp_extract(ending, ASSIGNED_VALUE, 1))))
+    other = F.filter("other", lambda v: (v != "") & F.col("w").contains(v) & ~F.exists("mixed", lambda m: v.contains(m) | m.contains(v)))
+    found = found.withColumn("value", F.explode(F.concat("mixed", other)))
     context = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("w"), F.col("value"), F.lit(1)))
     flag = lambda c: c.cast("double")
     count = lambda pattern: F.regexp_count("value", F.lit(pattern))

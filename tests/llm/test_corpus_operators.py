@@ -229,6 +229,18 @@ def test_forest_separates_secrets_from_look_alikes(spark):
     assert found[1].is_secret and not found[2].is_secret and 3 not in found and found[1].value == "0a1b2c3d4e5f60718293a"
 
 
+def test_short_and_plain_secrets_are_judged(spark):
+    """The values are made up for the test."""
+    rng = random.Random(9)
+    pick = lambda letters, n: "".join(rng.choices(letters, k=n))
+    secrets = lambda: [f"password={pick('abcdefgh23456789', 12)}", f"db_pwd: {pick('qwertzuiopkjhg', 20)}", f"api_key = '{pick('0123456789', 24)}'"]
+    plain = ["the password protection works", "a secret garden there", "mode = default"]
+    known = [(t, "src", 1) for _ in range(40) for t in secrets()] + [(t, "src", 0) for _ in range(40) for t in plain]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(secrets() + plain)], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.is_secret) for r in secret_scan.scan_secrets(docs, spark.createDataFrame(known, "text string, path string, label int")).collect()}
+    assert got == {(i, i < 3) for i in range(6)}
+
+
 def test_main_text_drops_template_and_roles(spark):
     page = lambda i: f'<html><head><title>t</title></head><body><nav>menu {i}</nav><div>Shared notice</div><div><p>Story {i} &amp; more<br>second  line</div><div class="comments">c {i}</div><footer>f</footer></body></html>'
     rows = [(i, "http://a.example/x", page(i)) for i in range(9)] + [(20, None, None), (21, "http://b.example", ""), (22, "http://b.example", "<article><h1>A</h1>b<script>x</script></article><p>c")]
