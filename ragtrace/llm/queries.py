@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragtrace.llm import language, main_text, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules
+from ragtrace.llm import language, main_text, mixing, neighbours, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from ragtrace.llm import personal_data as personal_data_spans
 
 
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, learned from the documents' languages."""
     return language.identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned toxicity of every document."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

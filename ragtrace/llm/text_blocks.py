@@ -69,10 +69,17 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The ``count`` numbers from ``first`` on, for one pair after the other."""
+    before = np.cumsum(count) - count
+    return np.repeat(first - before, count) + np.arange(count.sum())
+
+
 class WordHasher:
-    """64-bit hashes of words with A-Z lower-cased; equal words have equal hashes."""
+    """64-bit hashes of words, A-Z lower-cased unless ``exact``; equal words have equal hashes."""
 
-    def __init__(self) -> None:
+    def __init__(self, exact: bool = False) -> None:
+        self._keys = _BYTE_KEYS if exact else _BYTE_KEYS[_LOWER]
         self._powers = np.ones(1, np.uint64)
         self._inverse = np.ones(1, np.uint64)
 
@@ -86,7 +93,7 @@ class WordHasher:
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         self._grow(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[_LOWER[data]] * self._powers[: len(data)], out=sums[1:])
+        np.cumsum(self._keys[data] * self._powers[: len(data)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._inverse[starts])
 
 
