@@ -109,9 +109,11 @@ class Passages:
     def contrast(self, labels: np.ndarray) -> np.ndarray:
         """Per n-gram, how many more toxic texts hold it than expected, in standard deviations."""
         text = np.repeat(np.arange(len(labels)), np.diff(self.rows))  # of every word
-        held_by = [np.unique((np.repeat(text, count) << BUCKET_BITS) + bucket[ranges(self.first, count)]) for bucket, count in zip(self.buckets, self.counts, strict=True)]
-        text, gram = np.divmod(np.concatenate(held_by), 1 << BUCKET_BITS)
-        in_class = [np.bincount(gram[labels[text] == k], minlength=1 << BUCKET_BITS) for k in (0, 1)]
+        in_class = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        for bucket, count in zip(self.buckets, self.counts, strict=True):
+            holder, gram = np.divmod(np.unique((np.repeat(text, count) << BUCKET_BITS) + bucket[ranges(self.first, count)]), 1 << BUCKET_BITS)
+            for k in (0, 1):
+                in_class[k] += np.bincount(gram[labels[holder] == k], minlength=1 << BUCKET_BITS)
         expected = (in_class[0] + in_class[1]) * (labels == 1).sum() / (labels >= 0).sum()
         return (in_class[1] - expected) / np.sqrt(expected + 1)
 
