@@ -49,7 +49,7 @@ MAX_FREQUENT = 1 << 17
 #: Shingles found in this many texts or more count as frequent.
 FREQUENT = 64
 #: A task counts shingles over this many at a time.
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 1_000_000
 
 #: Columns of a set's sketch, 64 bits each.
 SKETCH = [f"sketch{k}" for k in range(8)]
