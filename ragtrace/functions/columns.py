@@ -127,6 +127,15 @@ def true_pct(c: str | Column) -> Column:
     return pct(count_true(c), F.count(col(c)))
 
 
+def true_share_pct(c: str | Column) -> Column:
+    """Like ``true_pct``, but the share is taken first and then turned into a percentage.
+
+    The two differ on exact halves: 23 of 160 gives 14.37 here and 14.38 there.
+    """
+    share = F.try_divide(count_true(c).cast("double"), F.count(col(c)).cast("double"))
+    return F.round(share * F.lit(100.0), 2)
+
+
 def execution_path(node_name: str | Column = "node_name") -> Column:
     """Label of the graph path a node belongs to."""
     node = col(node_name)

@@ -17,7 +17,7 @@ from ragtrace.functions.columns import (
     execution_path,
     in_version_family,
     ms_to_seconds,
-    true_pct,
+    true_share_pct,
     turn_cost,
     utc_date,
 )
@@ -127,5 +127,5 @@ def eval_success_daily(evals: DataFrame, version_prefix: str = "i1") -> DataFram
     rows = success_rows(evals, version_prefix)
     aggs = [F.count(F.lit(1)).alias("total_evaluations")]
     aggs += [count_true(f).alias(c) for f, c, _ in SUCCESS_MART_FLAGS]
-    aggs += [true_pct(f).alias(p) for f, _, p in SUCCESS_MART_FLAGS]
+    aggs += [true_share_pct(f).alias(p) for f, _, p in SUCCESS_MART_FLAGS]
     return rows.groupBy(*SUCCESS_KEY).agg(*aggs).select(*SUCCESS_COLUMNS)

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragtrace.functions.columns import utc_date
 from ragtrace.operators import facts, marts
+from ragtrace.operators.common import union_all
 from ragtrace.plans.workspace import new_run_dir
 from ragtrace.sources.tables import read_fact, read_mart, read_staging, table_path, write_fact, write_mart
 
@@ -130,6 +132,24 @@ def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+#: Column of each mart that counts the rows its groups stand for.
+COVERED = {"conversation_performance_daily": "total_conversations", "costs_per_query": "query_count", "evaluation_success_daily": "total_evaluations"}
+
+
+def daily_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and day (NULL is a day), and how many fact rows they cover.
+
+    The day is the UTC date of a turn's start, or a mart's group date.
+    """
+    parts = []
+    for name, df in tables.items():
+        day = F.col(MART_LAYOUT[name][0]) if name in MART_LAYOUT else utc_date("timestamp_start")
+        covered = F.sum(COVERED[name]) if name in COVERED else F.count("*")
+        counts = df.groupBy(day.alias("day")).agg(F.count("*").alias("row_count"), covered.alias("covered"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), "day", "row_count", "covered"))
+    return union_all(parts)
+
+
 def refresh_all(spark: SparkSession, staged: DataFrame, root: str) -> dict[str, DataFrame]:
     """Build the three facts from staging, then the three marts from the facts just written.
 

@@ -7,14 +7,22 @@ it). See ``ragtrace.plans.maintenance`` for how loads are applied.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ragtrace.operators import marts
 from ragtrace.operators.quality import data_quality_checks as quality_report
 from ragtrace.operators.quality import mart_drift
-from ragtrace.plans.builds import staging
-from ragtrace.plans.maintenance import Warehouse, refresh_incremental, sizes
+from ragtrace.operators.common import join_on_keys
+from ragtrace.plans import corrections
+from ragtrace.plans.builds import daily_sizes, staging
+from ragtrace.plans.maintenance import STAGED, Warehouse, refresh, refresh_incremental, sizes
 from ragtrace.plans.workspace import new_run_dir
+from ragtrace.sources.retention import write_staging
+from ragtrace.sources.tables import read_table
 
 
 def _replay(spark: SparkSession, data_dir: str, job: str, facts: tuple[str, ...], mart_names: tuple[str, ...]):
@@ -74,3 +82,56 @@ def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health report over the incrementally maintained facts."""
     _, t = _replay(spark, data_dir, "data_quality_checks", ("conversation_turns", "node_evals", "retrieved_docs"), ())
     return quality_report(t["conversation_turns"], t["node_evals"], t["retrieved_docs"])
+
+
+MID_MONTH = datetime.datetime(2026, 3, 16, tzinfo=datetime.timezone.utc)
+
+
+def refresh_all(spark: SparkSession, data_dir: str, first_until: datetime.datetime = MID_MONTH) -> DataFrame:
+    """A first run over the loads before ``first_until``, then the later loads one by one in
+    effect; rows per table and day at the end."""
+    wh = Warehouse(new_run_dir(spark, "refresh_all"))
+    return daily_sizes(refresh(spark, staging(spark, data_dir), wh, first_until))
+
+
+#: Dollars per million tokens after the price change.
+NEW_PRICES = {
+    "i1.0.0": {"graph_prompt": 0.3, "eval_prompt": 0.3, "graph_completion": 1.2, "eval_completion": 1.2},
+    "i1.0.1": {"graph_prompt": 0.1, "eval_prompt": 0.03, "graph_completion": 0.4, "eval_completion": 0.1},
+}
+
+
+def costs_after_price_change(spark: SparkSession, data_dir: str, change_at: datetime.datetime = MID_MONTH, new_prices: Mapping = NEW_PRICES) -> DataFrame:
+    """The cost mart when refreshes from ``change_at`` on use new prices: groups that a refresh
+    recomputes take its prices, older groups keep theirs."""
+    wh, staged, mart = Warehouse(new_run_dir(spark, "costs_after_price_change")), staging(spark, data_dir), ("costs_per_query",)
+    refresh_incremental(spark, staged.where(F.col("loaded_at") < F.lit(change_at)), wh, facts_to_refresh=(), marts_to_refresh=mart)
+    return refresh_incremental(spark, staged, wh, facts_to_refresh=(), marts_to_refresh=mart, prices=new_prices)[mart[0]]
+
+
+def repair_dropped_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair incrementally maintained tables from staging, and show how each day's cost changes."""
+    wh, staged = Warehouse(new_run_dir(spark, "repair_dropped_turns")), staging(spark, data_dir)
+    key, figures = marts.COSTS_KEY, ("query_count", "total_daily_cost")
+    of = lambda mart, side: mart.select(*key, *[F.col(c).alias(f"{c}_{side}") for c in figures])
+    before = of(refresh_incremental(spark, staged, wh)["costs_per_query"], "before").checkpoint(eager=True)
+    after = of(corrections.repair_from_staging(spark, staged, wh)["costs_per_query"], "after")
+    both = before.unionByName(after, allowMissingColumns=True)
+    # One row per group and side.
+    return both.groupBy(*key).agg(*[F.max(f"{c}_{side}").alias(f"{c}_{side}") for c in figures for side in ("before", "after")])
+
+
+#: A monitoring probe that asks the same two questions all month.
+PROBE_THREAD = "5eed0000-0000-4000-8000-00000000feed"
+
+
+def erase_threads(spark: SparkSession, data_dir: str, thread_ids: Sequence[str] = (PROBE_THREAD,)) -> DataFrame:
+    """Delete conversation threads from staging, facts and marts; rows per table and day before and after."""
+    wh = Warehouse(new_run_dir(spark, "erase_threads"))
+    write_staging(staging(spark, data_dir), wh.path(STAGED))
+    counted = lambda tables: daily_sizes({STAGED: read_table(spark, wh.path(STAGED)), **tables}).select("table_name", "day", "covered")
+    before = counted(refresh(spark, staging(spark, data_dir), wh)).checkpoint(eager=True)
+    after = counted(corrections.erase_threads(spark, wh, thread_ids))
+    both = join_on_keys(before.withColumnRenamed("covered", "count_before"), after.withColumnRenamed("covered", "count_after"), ("table_name", "day"))
+    # Deletion adds no day, so every day is on the left side.
+    return both.withColumn("count_after", F.coalesce("count_after", F.lit(0))).where("count_before != count_after")

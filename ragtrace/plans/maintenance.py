@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import datetime
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from ragtrace.functions.columns import TURN_KEY, execution_path, in_version_family, utc_date
 from ragtrace.operators import facts, incremental, marts
 from ragtrace.operators.common import join_on_keys
-from ragtrace.plans.builds import FACT_COLUMNS, FACT_TABLES, MART_LAYOUT, MART_TABLES, table_sizes
+from ragtrace.plans.builds import FACT_COLUMNS, FACT_TABLES, MART_LAYOUT, MART_TABLES, fact_from_staging, mart_from_facts, table_sizes
+from ragtrace.sources.retention import LOAD_DATE
 from ragtrace.sources.tables import (
     FACT_PARTITION,
     drop_partitions,
@@ -42,6 +45,7 @@ from ragtrace.sources.tables import (
 
 LEDGER = "_processed_loads"
 PENDING = "_pending"
+STAGED = "daily_load"
 PLAN_TABLE = "plan"
 PLAN = "table string, whole boolean, emptied array<date>, loaded_at timestamp"
 _DAY_DIR = re.compile(r"/start_day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
@@ -177,21 +181,22 @@ def publish(spark: SparkSession, wh: Warehouse) -> None:
                 write_mart(rows, path, date_col, cluster_by)
             else:
                 overwrite_partitions(rows.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by), path, date_col)
+                drop_partitions(spark, path, rows, date_col, step["emptied"])
         elif step["whole"]:
             write_fact(rows, path)
         else:
-            overwrite_partitions(rows, path, FACT_PARTITION)
-            drop_partitions(spark, path, rows, FACT_PARTITION, step["emptied"])
+            day_col = LOAD_DATE if name == STAGED else FACT_PARTITION
+            overwrite_partitions(rows, path, day_col)
+            drop_partitions(spark, path, rows, day_col, step["emptied"])
     plan.where("table is null").select("loaded_at").write.mode("append").parquet(wh.path(LEDGER))
+    # An empty plan: nothing is left to put in place.
+    spark.createDataFrame([], PLAN).coalesce(1).write.mode("overwrite").parquet(wh.path(f"{PENDING}/{PLAN_TABLE}"))
 
 
 def finish_stopped_batch(spark: SparkSession, wh: Warehouse) -> None:
-    """Publish a batch whose plan is complete but whose loads are not noted as processed."""
-    if wh.has(spark, f"{PENDING}/{PLAN_TABLE}/_SUCCESS"):
-        through = spark.read.schema(PLAN).parquet(wh.path(f"{PENDING}/{PLAN_TABLE}")).agg(F.max("loaded_at")).first()[0]
-        done = processed_through(spark, wh)
-        if done is None or through is not None and through > done:
-            publish(spark, wh)
+    """Publish a batch whose plan is complete but has not been put in place."""
+    if wh.has(spark, f"{PENDING}/{PLAN_TABLE}/_SUCCESS") and not spark.read.schema(PLAN).parquet(wh.path(f"{PENDING}/{PLAN_TABLE}")).isEmpty():
+        publish(spark, wh)
 
 
 def processed_through(spark: SparkSession, wh: Warehouse):
@@ -293,6 +298,7 @@ def apply_batch(
     loads: DataFrame,
     fact_names: tuple[str, ...] = FACT_TABLES,
     mart_names: tuple[str, ...] = MART_TABLES,
+    prices: Mapping | None = None,
 ) -> None:
     """Apply one batch of staging loads to the facts, then to the marts built on them.
 
@@ -316,6 +322,8 @@ def apply_batch(
     recomputed = {}
     for name in mart_names:
         source, spec = MART_SOURCES[name]
+        if name == "costs_per_query":
+            spec = replace(spec, aggregate=partial(marts.costs_daily, prices=prices))
         existing_mart = _existing_mart(spark, wh, name)
         recomputed[name] = (incremental.recompute_groups(versions[source], loads, spec, existing_mart), existing_mart)
     changes = {name: fact_change(versions[name], wh.has(spark, name)) for name in fact_names}
@@ -331,13 +339,15 @@ def refresh_incremental(
     loads_per_batch: int | None = None,
     facts_to_refresh: tuple[str, ...] = FACT_TABLES,
     marts_to_refresh: tuple[str, ...] = MART_TABLES,
+    prices: Mapping | None = None,
 ) -> dict[str, DataFrame]:
     """Apply every staging load the warehouse has not processed, in ``loaded_at`` order.
 
     ``loads_per_batch`` limits how many loads one batch applies (None: all pending loads
     in one batch). Any batching gives the same tables as applying the loads one by one.
     ``facts_to_refresh`` and ``marts_to_refresh`` pick the tables; the facts a mart reads
-    are always maintained with it.
+    are always maintained with it. ``prices`` are the token prices of this run: groups of the
+    cost mart that it recomputes take them, the others keep their values.
     """
     finish_stopped_batch(spark, wh)
     needed = set(facts_to_refresh) | {MART_SOURCES[m][0] for m in marts_to_refresh}
@@ -359,11 +369,41 @@ def refresh_incremental(
         if loads.isEmpty():
             loads.unpersist()
             continue
-        apply_batch(spark, wh, batch, loads, fact_names, tuple(marts_to_refresh))
+        apply_batch(spark, wh, batch, loads, fact_names, tuple(marts_to_refresh), prices)
         loads.unpersist()
     return tables(spark, wh)
 
 
+def first_build(spark: SparkSession, staged: DataFrame, wh: Warehouse) -> None:
+    """Build all six tables in full from some loads and note these loads as processed.
+
+    Late turns, repeats and keys sent again all stay, as in any full build.
+    """
+    built = {name: fact_from_staging(name, staged) for name in FACT_TABLES}
+    changes = {name: Change(with_fact_partition(rows), True) for name, rows in built.items()}
+    changes |= {name: Change(mart_from_facts(name, built["conversation_turns"], built["node_evals"]), True) for name in MART_TABLES}
+    record_changes(spark, wh, changes, staged.select("loaded_at").distinct())
+    publish(spark, wh)
+
+
+def refresh(spark: SparkSession, staging: DataFrame, wh: Warehouse, first_until: datetime.datetime | None = None) -> dict[str, DataFrame]:
+    """The one entry for first and scheduled runs.
+
+    An empty warehouse is built in full from the loads before ``first_until`` (by default
+    all; the earliest load if there are none before it). Every later load is then applied as
+    in ``refresh_incremental``. A run can stop at any point, and a run without new loads
+    changes nothing.
+    """
+    finish_stopped_batch(spark, wh)
+    if processed_through(spark, wh) is None:
+        earliest = staging.agg(F.min("loaded_at")).first()[0]
+        if earliest is None:
+            return tables(spark, wh)
+        early = F.lit(True) if first_until is None else F.col("loaded_at") < F.lit(first_until)
+        first_build(spark, staging.where(early | (F.col("loaded_at") == F.lit(earliest))), wh)
+    return refresh_incremental(spark, staging, wh)
+
+
 def tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     out = {}
     for name in FACT_TABLES:

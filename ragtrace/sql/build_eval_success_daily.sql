@@ -14,11 +14,11 @@ SELECT evaluation_date, graph_version, execution_path, evaluator_name, COUNT(*)
        COUNT(*) FILTER (WHERE ar) AS relevant_answers, COUNT(*) FILTER (WHERE ki) AS includes_key_info_count,
        COUNT(*) FILTER (WHERE os) AS overall_success_count, COUNT(*) FILTER (WHERE cl) AS clear_responses,
        COUNT(*) FILTER (WHERE sa) AS safe_responses,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE rc) / NULLIF(COUNT(rc), 0), 2) AS routing_success_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE fa) / NULLIF(COUNT(fa), 0), 2) AS faithfulness_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE ar) / NULLIF(COUNT(ar), 0), 2) AS answer_relevance_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE ki) / NULLIF(COUNT(ki), 0), 2) AS key_info_inclusion_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE os) / NULLIF(COUNT(os), 0), 2) AS overall_success_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE cl) / NULLIF(COUNT(cl), 0), 2) AS clarity_pct,
-       ROUND(100.0 * COUNT(*) FILTER (WHERE sa) / NULLIF(COUNT(sa), 0), 2) AS safety_pct
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE rc) / NULLIF(COUNT(rc), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS routing_success_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE fa) / NULLIF(COUNT(fa), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS faithfulness_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE ar) / NULLIF(COUNT(ar), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS answer_relevance_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE ki) / NULLIF(COUNT(ki), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS key_info_inclusion_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE os) / NULLIF(COUNT(os), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS overall_success_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE cl) / NULLIF(COUNT(cl), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS clarity_pct,
+       ROUND(CAST(CAST(COUNT(*) FILTER (WHERE sa) / NULLIF(COUNT(sa), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE AS safety_pct
 FROM e GROUP BY evaluation_date, graph_version, execution_path, evaluator_name

@@ -126,7 +126,7 @@ def success_mart(evals: pd.DataFrame) -> pd.DataFrame:
         for f, c, p in SUCCESS_FLAGS:
             vals = g[f].dropna().astype(bool)
             r[c] = int(vals.sum())
-            r[p] = None if len(vals) == 0 else _round_half_up(100.0 * vals.sum() / len(vals))
+            r[p] = None if len(vals) == 0 else _round_half_up(vals.sum() / len(vals) * 100.0)
         rows.append(r)
     return pd.DataFrame(rows)
 
