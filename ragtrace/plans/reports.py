@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ragtrace.operators import classifier, evaluations, facts, loads, query_text, retrieval, turns
+from ragtrace.operators import answers, classifier, evaluations, facts, loads, query_text, retrieval, turns
 from ragtrace.sources.tables import read_named
 
 STAGING = "turn_log"
@@ -296,3 +296,36 @@ def success_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each later RAG answer passes its evaluation, from a model trained
     on earlier turns' retrieval and turn signals."""
     return classifier.success_classifier(_staging(spark, data_dir))
+
+
+# What makes answers better or worse
+
+
+def same_question_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions i1.0.0 and i1.0.1 compared on the questions that both have answered."""
+    return answers.same_question_comparison(_staging(spark, data_dir))
+
+
+def document_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success of the answers that used a catalog document, before and after its last edit."""
+    return answers.document_edit_impact(_staging(spark, data_dir), _catalog(spark, data_dir))
+
+
+def follow_up_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do after a failed answer compared with a good one."""
+    return answers.follow_up_after_failure(_staging(spark, data_dir))
+
+
+def version_change_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each flag's pass rate from i1.0.0 to i1.0.1 with a 95% interval."""
+    return answers.version_change_confidence(_staging(spark, data_dir))
+
+
+def answer_failure_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether failed answers first went wrong in routing, retrieval or the answer itself."""
+    return answers.answer_failure_origin(_staging(spark, data_dir))
+
+
+def latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency per version by the number of other turns in progress."""
+    return answers.latency_under_load(_staging(spark, data_dir))
