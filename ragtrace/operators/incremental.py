@@ -153,17 +153,10 @@ class MartSpec:
     derived: Callable[[DataFrame], DataFrame] | None = None  # adds group columns not in the fact
 
 
-def recompute_groups(
-    versions: FactVersions,
-    loads: DataFrame,
-    spec: MartSpec,
-    existing: DataFrame | None,
-) -> DataFrame:
-    """Mart groups rewritten by refreshing the mart once per load of the batch, with the
-    values of their last rewrite.
+def _reached(versions: FactVersions, loads: DataFrame, spec: MartSpec, existing: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Fact rows with their mart date ``_d``, and per date the last refresh that reaches it.
 
-    ``existing`` is the mart before the batch (None if it was never refreshed, in which
-    case the first refresh of the batch uses every fact row, NULL dates included).
+    Lookbacks only move forward, so every earlier refresh of the batch reaches the date too.
     """
     rows = versions.rows
     if spec.row_filter is not None:
@@ -183,7 +176,6 @@ def recompute_groups(
     before = Window.orderBy(ORD).rowsBetween(Window.unboundedPreceding, -1)
     # One row per load.
     cuts = seen.select(ORD, F.date_sub(F.max("_dmax").over(before), spec.lookback_days).alias("_cut")).where(F.col(ORD) > 0)
-    first_refresh_everything = existing is None
 
     # I(d): the last refresh whose lookback reaches date d. Dates x loads, both small.
     dates = rows.where(F.col("_d").isNotNull()).select("_d").distinct()
@@ -191,6 +183,25 @@ def recompute_groups(
     reach_cond = F.col("_cut").isNull() | (F.col("_d") >= F.col("_cut"))
     reach = dates.join(F.broadcast(cuts), reach_cond, "inner").groupBy("_d").agg(F.max(ORD).alias("_reach"))
 
+    return rows, reach
+
+
+def recompute_groups(
+    versions: FactVersions,
+    loads: DataFrame,
+    spec: MartSpec,
+    existing: DataFrame | None,
+) -> DataFrame:
+    """Mart groups rewritten by refreshing the mart once per load of the batch, with the
+    values of their last rewrite.
+
+    ``existing`` is the mart before the batch (None if it was never refreshed, in which
+    case the first refresh of the batch uses every fact row, NULL dates included).
+    """
+    rows, reach = _reached(versions, loads, spec, existing)
+    first_seen = F.greatest(F.col(VALID_FROM), F.lit(1))
+    first_refresh_everything = existing is None
+
     dated = rows.where(F.col("_d").isNotNull()).join(F.broadcast(reach), "_d")
     last_valid = F.least(F.col("_reach"), F.col(VALID_TO) - F.lit(1))
     dated = dated.where(last_valid >= first_seen)
@@ -207,6 +218,53 @@ def recompute_groups(
     return spec.aggregate(recomputed_rows.drop("_d", VALID_FROM, VALID_TO))
 
 
+def group_states(
+    versions: FactVersions,
+    loads: DataFrame,
+    spec: MartSpec,
+    existing: DataFrame | None,
+    aggregate_by: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Every group that each refresh of the batch recomputes, with its values at that time.
+
+    ``aggregate_by(rows, column)`` is the mart's aggregation with one more group column, here
+    the load number. A row counts for the refreshes between its load and the end of the
+    lookback, which are few.
+    """
+    rows, reach = _reached(versions, loads, spec, existing)
+    first_seen = F.greatest(F.col(VALID_FROM), F.lit(1))
+    dated = rows.where(F.col("_d").isNotNull()).join(F.broadcast(reach), "_d")  # calendar-sized
+    last = F.least(F.col("_reach"), F.col(VALID_TO) - 1)
+    dated = dated.where(last >= first_seen).withColumn(ORD, F.explode(F.sequence(first_seen, last))).drop("_reach")
+    if existing is None:
+        undated = rows.where(F.col("_d").isNull() & (F.col(VALID_FROM) <= 1) & (F.col(VALID_TO) > 1))
+        dated = dated.unionByName(undated.withColumn(ORD, F.lit(1).cast("long")))
+    return aggregate_by(dated.drop("_d", VALID_FROM, VALID_TO), ORD)
+
+
+def changed_states(states: DataFrame, key: Sequence[str], order: str, recorded: str | None = None) -> DataFrame:
+    """States that differ from the one before them in their group, in ``order``.
+
+    Doubles differ from a relative distance of 1e-9 on. ``recorded`` marks states known
+    before; they are compared with but not returned. A group has a handful of states.
+    """
+    values = [f for f in states.schema.fields if f.name not in (*key, order, recorded)]
+    before = Window.partitionBy(*key).orderBy(order)
+
+    def differs(name: str, kind: str) -> Column:
+        now, then = F.col(name), F.lag(name).over(before)
+        if kind != "double":
+            return ~now.eqNullSafe(then)
+        apart = F.abs(now - then) > F.lit(1e-9) * F.greatest(F.abs(now), F.abs(then))
+        return F.coalesce(apart, now.isNull() != then.isNull())
+
+    new = F.row_number().over(before) == 1
+    for f in values:
+        new = new | differs(f.name, f.dataType.simpleString())
+    marked = states.withColumn("_new", new).where("_new").drop("_new")
+    return marked if recorded is None else marked.where(~F.col(recorded)).drop(recorded)
+
+
 def merge_groups(existing: DataFrame | None, recomputed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert: recomputed groups replace same-key groups (NULL equal to NULL)."""
     if existing is None:

@@ -92,21 +92,21 @@ def performance_daily(
     return join_on_keys(measures, threads, groups).select(*PERFORMANCE_COLUMNS)
 
 
-def costs_daily(turns: DataFrame, prices: Mapping | None = None) -> DataFrame:
-    """Average and total turn cost and turn count per day and version.
+def costs_daily(turns: DataFrame, prices: Mapping | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Average and total turn cost and turn count per day and version (and columns ``by``).
 
     Unpriced turns still count in ``query_count``, so average times count need not
     equal the total.
     """
     t = with_turn_cost(turns, prices).withColumn("date", utc_date("timestamp_start"))
     return (
-        t.groupBy("date", "graph_version")
+        t.groupBy(*by, "date", "graph_version")
         .agg(
             F.avg("cost_per_query_total").alias("avg_cost_per_query"),
             F.sum("cost_per_query_total").alias("total_daily_cost"),
             F.count(F.lit(1)).alias("query_count"),
         )
-        .select(*COSTS_COLUMNS)
+        .select(*by, *COSTS_COLUMNS)
     )
 
 

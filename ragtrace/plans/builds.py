@@ -104,10 +104,10 @@ def build_eval_success_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: rows held, latest turn start (facts) or latest group date (marts)."""
+    """One row per table: rows held, latest turn start (staging and facts) or latest group date (marts)."""
     parts = []
     for name, df in tables.items():
-        if name in FACT_TABLES:
+        if name not in MART_TABLES:
             parts.append(
                 df.agg(
                     F.lit(name).alias("table_name"),

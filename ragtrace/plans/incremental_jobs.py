@@ -19,7 +19,7 @@ from ragtrace.operators.quality import mart_drift
 from ragtrace.operators.common import join_on_keys
 from ragtrace.plans import corrections
 from ragtrace.plans.builds import daily_sizes, staging
-from ragtrace.plans.maintenance import STAGED, Warehouse, refresh, refresh_incremental, sizes
+from ragtrace.plans.maintenance import STAGED, Warehouse, cost_history, refresh, refresh_incremental, sizes
 from ragtrace.plans.workspace import new_run_dir
 from ragtrace.sources.retention import write_staging
 from ragtrace.sources.tables import read_table
@@ -135,3 +135,10 @@ def erase_threads(spark: SparkSession, data_dir: str, thread_ids: Sequence[str]
     both = join_on_keys(before.withColumnRenamed("covered", "count_before"), after.withColumnRenamed("covered", "count_after"), ("table_name", "day"))
     # Deletion adds no day, so every day is on the left side.
     return both.withColumn("count_after", F.coalesce("count_after", F.lit(0))).where("count_before != count_after")
+
+
+def cost_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published state of the incrementally maintained cost mart and how long it held."""
+    wh = Warehouse(new_run_dir(spark, "cost_mart_history"))
+    refresh_incremental(spark, staging(spark, data_dir), wh, facts_to_refresh=(), marts_to_refresh=("costs_per_query",), keep_history=True)
+    return cost_history(spark, wh)

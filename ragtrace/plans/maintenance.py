@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragtrace.functions.columns import TURN_KEY, execution_path, in_version_family, utc_date
@@ -46,6 +46,8 @@ from ragtrace.sources.tables import (
 LEDGER = "_processed_loads"
 PENDING = "_pending"
 STAGED = "daily_load"
+COST_HISTORY = "costs_per_query_history"
+HISTORY_PARTITION = "recorded_with"
 PLAN_TABLE = "plan"
 PLAN = "table string, whole boolean, emptied array<date>, loaded_at timestamp"
 _DAY_DIR = re.compile(r"/start_day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
@@ -182,6 +184,8 @@ def publish(spark: SparkSession, wh: Warehouse) -> None:
             else:
                 overwrite_partitions(rows.repartition(F.col(date_col)).sortWithinPartitions(date_col, *cluster_by), path, date_col)
                 drop_partitions(spark, path, rows, date_col, step["emptied"])
+        elif name == COST_HISTORY:
+            overwrite_partitions(rows, path, HISTORY_PARTITION)
         elif step["whole"]:
             write_fact(rows, path)
         else:
@@ -299,6 +303,7 @@ def apply_batch(
     fact_names: tuple[str, ...] = FACT_TABLES,
     mart_names: tuple[str, ...] = MART_TABLES,
     prices: Mapping | None = None,
+    keep_history: bool = False,
 ) -> None:
     """Apply one batch of staging loads to the facts, then to the marts built on them.
 
@@ -328,10 +333,33 @@ def apply_batch(
         recomputed[name] = (incremental.recompute_groups(versions[source], loads, spec, existing_mart), existing_mart)
     changes = {name: fact_change(versions[name], wh.has(spark, name)) for name in fact_names}
     changes |= {name: mart_change(name, *recomputed[name]) for name in mart_names}
+    if keep_history:
+        source, spec = MART_SOURCES["costs_per_query"]
+        by_load = lambda rows, load: marts.costs_daily(rows, prices, by=(load,))
+        states = incremental.group_states(versions[source], loads, spec, recomputed["costs_per_query"][1], by_load)
+        changes[COST_HISTORY] = history_change(spark, wh, states.join(F.broadcast(loads), incremental.ORD).drop(incremental.ORD))
     record_changes(spark, wh, changes, loads)
     publish(spark, wh)
 
 
+def history_change(spark: SparkSession, wh: Warehouse, states: DataFrame) -> Change:
+    """The states of a batch that differ from what is recorded, as a partition of their own."""
+    states = states.withColumnRenamed("loaded_at", "valid_from").withColumn("_recorded", F.lit(False))
+    if wh.has(spark, COST_HISTORY):
+        recorded = read_table(spark, wh.path(COST_HISTORY)).drop(HISTORY_PARTITION)
+        states = states.unionByName(recorded.withColumn("_recorded", F.lit(True)))
+    new = incremental.changed_states(states, marts.COSTS_KEY, "valid_from", "_recorded")
+    last = states.where("not _recorded").agg(F.date_format(F.max("valid_from"), "yyyyMMddHHmmss")).first()[0]
+    return Change(new.withColumn(HISTORY_PARTITION, F.lit(last or "none")), True)
+
+
+def cost_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every published state of each cost-mart group, with the time until which it held."""
+    after = Window.partitionBy(*marts.COSTS_KEY).orderBy("valid_from")
+    key, values = marts.COSTS_KEY, [c for c in marts.COSTS_COLUMNS if c not in marts.COSTS_KEY]
+    return read_table(spark, wh.path(COST_HISTORY)).select(*key, "valid_from", F.lead("valid_from").over(after).alias("valid_to"), *values)
+
+
 def refresh_incremental(
     spark: SparkSession,
     staging: DataFrame,
@@ -340,6 +368,7 @@ def refresh_incremental(
     facts_to_refresh: tuple[str, ...] = FACT_TABLES,
     marts_to_refresh: tuple[str, ...] = MART_TABLES,
     prices: Mapping | None = None,
+    keep_history: bool = False,
 ) -> dict[str, DataFrame]:
     """Apply every staging load the warehouse has not processed, in ``loaded_at`` order.
 
@@ -347,7 +376,8 @@ def refresh_incremental(
     in one batch). Any batching gives the same tables as applying the loads one by one.
     ``facts_to_refresh`` and ``marts_to_refresh`` pick the tables; the facts a mart reads
     are always maintained with it. ``prices`` are the token prices of this run: groups of the
-    cost mart that it recomputes take them, the others keep their values.
+    cost mart that it recomputes take them, the others keep their values. ``keep_history``
+    records every state of the cost mart in a table beside it (see ``cost_history``).
     """
     finish_stopped_batch(spark, wh)
     needed = set(facts_to_refresh) | {MART_SOURCES[m][0] for m in marts_to_refresh}
@@ -369,7 +399,7 @@ def refresh_incremental(
         if loads.isEmpty():
             loads.unpersist()
             continue
-        apply_batch(spark, wh, batch, loads, fact_names, tuple(marts_to_refresh), prices)
+        apply_batch(spark, wh, batch, loads, fact_names, tuple(marts_to_refresh), prices, keep_history)
         loads.unpersist()
     return tables(spark, wh)
 
