@@ -26,8 +26,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of one length are numbered in groups of about this many.
-GROUP_ROWS = 100_000
+#: Pieces of one length are numbered in groups of about this many, each sorted by one task.
+GROUP_ROWS = 5_000
 
 
 @cache
@@ -174,8 +174,9 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     places = _places(packing_plan(counts, capacity))
     places = spark.createDataFrame(places or [(0, 0, 0, 0, 0)], "length long, _first long, _last long, _sequence long, offset long")
 
-    groups = -(-int(counts.max()) // GROUP_ROWS) or 1
-    grouped = rows.withColumn("_group", F.pmod("_row", F.lit(groups)))
+    # at most ``capacity`` rows
+    groups = spark.createDataFrame([(v, -(-n // GROUP_ROWS)) for v, n in enumerate(counts.tolist()) if n] or [(0, 1)], "length long, _groups long")
+    grouped = rows.join(F.broadcast(groups), "length").withColumn("_group", F.pmod("_row", "_groups")).drop("_groups")
     ahead = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     before = grouped.groupBy("length", "_group").count().select("length", "_group", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy("length", "_group").orderBy("_row")) - 1
