@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -60,19 +61,48 @@ def approx_frequent_queries(staging: DataFrame, share: float = 0.001) -> DataFra
     )
 
 
-def _seeded_hash(seed: int):
-    """Hash of one word under a given seed (a one-argument lambda for ``transform``)."""
-    return lambda w: F.xxhash64(F.lit(seed), w)
+#: Two questions meet by so many shared words, by the size of the larger word set: (words, sizes above, up to).
+SHARED_WORDS = ((4, 0, 12), (3, 12, 40), (2, 40, 100), (1, 100, 1 << 30))
+#: Only so many words, the most frequent ones, are ranked by frequency; the others all count as rare.
+RANKED_WORDS = 100_000
 
 
-def _minhash_signature(words, n_hashes: int):
-    """``n_hashes`` MinHash values of a word set, one seeded 64-bit hash per slot."""
-    return F.array(
-        *[
-            F.aggregate(F.transform(words, _seeded_hash(s)), F.lit(None).cast("long"), lambda acc, h: F.least(acc, h))
-            for s in range(n_hashes)
-        ]
-    )
+def _rare_words_first(questions: DataFrame) -> DataFrame:
+    """Adds ``words``: the distinct words of each question, those found in the fewest questions first."""
+    each = questions.select("normalized_query", F.explode(F.array_distinct(F.split("normalized_query", " "))).alias("word"))
+    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "word").limit(RANKED_WORDS)
+    ranked = each.join(F.broadcast(counts), "word", "left").groupBy("normalized_query")
+    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))
+    return ranked.agg(order["word"].alias("words"))
+
+
+def _meeting_words(threshold: float):
+    """Selections of rare words, of which any pair at the threshold shares at least one.
+
+    Such a pair has ``threshold`` of the larger set in common, so a set has only few words
+    for itself. Its first ``k`` common words stand among the first ``k`` plus that few, in
+    either set. Sets of fewer than ``k`` words pair only with equal ones.
+    """
+    bands = _shared_words(threshold)
+
+    def selections(words: list[str]) -> list[str]:
+        n = len(words)
+        own = n - math.ceil(n * threshold - 1e-9)
+        largest = math.floor(n / threshold + 1e-9)
+        return list({
+            " ".join(some)
+            for k, above, up_to in bands
+            if above < largest and n <= up_to
+            for some in itertools.combinations(words[: own + k], min(k, n))
+        })
+
+    return F.udf(selections, "array<string>", useArrow=True)("words")
+
+
+def _shared_words(threshold: float) -> list[tuple[int, int, int]]:
+    """``SHARED_WORDS`` with no more words than a smaller set of a pair always has in common."""
+    most = max(k for k in range(1, 5) if k == 1 or (k - 1) / k < threshold - 1e-9)
+    return [(min(k, most), above, up_to) for k, above, up_to in SHARED_WORDS]
 
 
 def word_jaccard(a, b):
@@ -82,41 +112,26 @@ def word_jaccard(a, b):
     return (inter / union).cast("double")
 
 
-def near_duplicate_queries(staging: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 4) -> DataFrame:
+def near_duplicate_queries(staging: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct normalized questions whose word sets have Jaccard >= threshold.
 
-    MinHash with banding (locality-sensitive hashing): questions that agree on all
-    hashes of some band become candidates; candidates are then verified exactly. With 20
-    bands of 4 hashes a pair at Jaccard 0.8 becomes a candidate with probability
-    1 - (1 - 0.8^4)^20 > 0.9999, while pairs below 0.5 rarely meet, so buckets stay small.
+    Questions meet only where they share several of their rarest words, which every pair
+    at the threshold does, and are then compared exactly. So no pair is missed, and
+    frequent words bring no questions together. A pair counts only where its first common
+    words meet, so it comes up once and pairs need no shuffle.
     """
-    distinct_q = normalized_queries(staging).select("normalized_query").distinct()
-    words = F.array_distinct(F.split(F.col("normalized_query"), " "))
-    sig = distinct_q.select("normalized_query", words.alias("words")).withColumn(
-        "sig", _minhash_signature(F.col("words"), bands * rows_per_band)
-    )
-    keyed = sig.select(
-        "normalized_query",
-        "words",
-        F.posexplode(
-            F.array(
-                *[
-                    F.xxhash64(*[F.col("sig")[b * rows_per_band + r] for r in range(rows_per_band)])
-                    for b in range(bands)
-                ]
-            )
-        ).alias("band", "bucket"),
-    )
-    a = keyed.select(F.col("band"), F.col("bucket"), F.col("normalized_query").alias("query_a"), F.col("words").alias("wa"))
-    b = keyed.select(F.col("band"), F.col("bucket"), F.col("normalized_query").alias("query_b"), F.col("words").alias("wb"))
-    candidates = (
-        a.join(b, ["band", "bucket"])
-        .where(F.col("query_a") < F.col("query_b"))
-        .select("query_a", "query_b", "wa", "wb")
-        .dropDuplicates(["query_a", "query_b"])
-    )
-    scored = candidates.select("query_a", "query_b", word_jaccard(F.col("wa"), F.col("wb")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= F.lit(threshold))
+    questions = _rare_words_first(normalized_queries(staging).select("normalized_query").distinct())
+    keyed = questions.withColumn("shared", F.explode(_meeting_words(threshold)))
+    # Words hold no blanks, so they travel as text, which is shorter than an array.
+    keyed = keyed.withColumn("words", F.array_join("words", " "))
+    a = keyed.select("shared", F.col("normalized_query").alias("query_a"), F.col("words").alias("a"))
+    b = keyed.select("shared", F.col("normalized_query").alias("query_b"), F.col("words").alias("b"))
+    wa, wb = F.split("a", " "), F.split("b", " ")
+    larger = F.greatest(F.size(wa), F.size(wb))
+    k = F.coalesce(*[F.when((larger > above) & (larger <= up_to), F.lit(k)) for k, above, up_to in _shared_words(threshold)])
+    first = F.array_join(F.slice(F.array_intersect(wa, wb), 1, k), " ")
+    pairs = a.join(b, "shared").where((F.col("query_a") < F.col("query_b")) & (first == F.col("shared")))
+    return pairs.select("query_a", "query_b", word_jaccard(wa, wb).alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold))
 
 
 def query_topic_clusters(staging: DataFrame, topics: int = 12, seed: int = 7, vocabulary: int = 1 << 16) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from data_folders import data_root
 from frames import assert_same_rows
 from ragtrace.operators.quantiles import exact_percentiles
+from ragtrace.operators.query_text import near_duplicate_queries
 from ragtrace.operators.turns import thread_sessions
 from ragtrace.plans import builds, landing_jobs, reports
 from test_landing import python_valid
@@ -149,6 +151,19 @@ def test_near_duplicate_queries_recall(spark):
     assert sum(1 for k in truth if k in out) >= 0.9 * len(truth)
 
 
+def test_near_duplicate_questions_meet_only_by_rare_words(spark):
+    """Made-up questions that share most of their words: comparing them all with each other takes minutes."""
+    common = "how do i set up my new phone at home"
+    rows = [(f"{common} {i}a {i}b {i}c {i}d",) for i in range(20_000)]
+    near = [("a b c d e",), ("e d c b a f",), ("a b c d",), ("x",), (" X  x",), ("",), (" ".join(f"w{i}" for i in range(120)),), (" ".join(f"w{i}" for i in range(100)),)]
+    started = time.monotonic()
+    out = near_duplicate_queries(spark.createDataFrame(rows + near, "query string")).collect()
+    words = lambda i, j: " ".join(f"w{k}" for k in range(i, j))
+    expected = {("a b c d e", "e d c b a f", 5 / 6), ("a b c d", "a b c d e", 0.8), ("x", "x x", 1.0), (words(0, 100), words(0, 120), 100 / 120)}
+    assert {tuple(r) for r in out} == expected and len(out) == len(expected)
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_score_by_source_parse(spark, folder):
     st = staged(folder)
