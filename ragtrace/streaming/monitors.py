@@ -64,12 +64,20 @@ def start_cost_totals(stream: DataFrame, out_path: str, checkpoint: str, availab
     """Keep the totals table at ``out_path`` current after every micro-batch.
 
     Complete output mode rewrites the whole (small, one row per group) totals table, so
-    a re-run micro-batch leaves the same table.
+    a re-run micro-batch leaves the same table. Tasks add up their own rows first, so one
+    state partition takes what is left: a row per task, day and version. With the session's
+    number of partitions, each micro-batch would open and save that many nearly empty states.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(out_path)
 
-    return _start(cost_totals(stream), checkpoint, available_now, outputMode="complete", foreachBatch=write)
+    conf = stream.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", 1)  # a query keeps the value that it starts with
+    try:
+        return _start(cost_totals(stream), checkpoint, available_now, outputMode="complete", foreachBatch=write)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 # Late turn alerts

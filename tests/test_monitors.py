@@ -3,6 +3,8 @@
 import datetime
 
 from frames import assert_same_rows
+from ragtrace.plans.workspace import new_run_dir
+from ragtrace.sources.schema import STAGING
 from ragtrace.streaming import monitors
 
 
@@ -45,3 +47,15 @@ def test_success_totals_are_carried_past_loads_without_answers(spark):
         out = monitors.success_batch(spark.createDataFrame(rows, schema), before).select(*before.columns)
         assert_same_rows(out.where("loaded_at is not null"), counts, ["loaded_at", "judged", "passed", "earlier_judged", "earlier_passed"])
         before = spark.createDataFrame(out.collect(), monitors.SUCCESS)
+
+
+def test_cost_totals_keep_one_state_partition_across_a_restart(spark):
+    root, partitions = new_run_dir(spark, "cost-totals-test"), spark.conf.get("spark.sql.shuffle.partitions")
+    for load in (1, 2):
+        row = dict.fromkeys(STAGING.names) | {"timestamp_start": at(load), "graph_version": "a", "loaded_at": at(6 * load)}
+        spark.createDataFrame([tuple(row.values())] * load, STAGING).coalesce(1).write.parquet(f"{root}/loads/{load}")
+        query = monitors.start_cost_totals(monitors.staging_stream(spark, f"{root}/loads/*"), f"{root}/totals", f"{root}/checkpoint")
+        query.awaitTermination()
+        assert [s["numShufflePartitions"] for s in query.recentProgress[0]["stateOperators"]] == [1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert_same_rows(spark.read.parquet(f"{root}/totals"), [(at(0).date(), "a", 3, 0, None)], ["date", "graph_version", "query_count", "priced_count", "total_cost"])
