@@ -8,6 +8,7 @@ applied, so applying a load again changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +70,23 @@ def update_overview(spark: SparkSession, loads: DataFrame, wh: Warehouse) -> Non
     table first and put in place from there.
     """
     finish_stopped_batch(spark, wh)
-    new = with_fact_partition(newest_versions(overview_rows(loads)))
+    # Both are read several times: for keys, for days and for the write.
+    new = with_fact_partition(newest_versions(overview_rows(loads))).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = None
     if wh.has(spark, TABLE):
         table = read_table(spark, wh.path(TABLE), merge_schema=False)
         older = join_on_keys(table.select(*TURN_KEY, FACT_PARTITION), new.select(*TURN_KEY), TURN_KEY, "left_semi")
         # Days form a calendar-sized list.
         days = [r[0] for r in older.select(FACT_PARTITION).union(new.select(FACT_PARTITION)).distinct().collect()]
         on_days = replaced_days(table, FACT_PARTITION, days).rows
-        merged = with_fact_partition(newest_versions(on_days.unionByName(new)))
+        merged = with_fact_partition(newest_versions(on_days.unionByName(new))).persist(StorageLevel.MEMORY_AND_DISK)
         change = replaced_days(merged, FACT_PARTITION, days)
     else:
         change = Change(new, True)
     record_changes(spark, wh, {TABLE: change}, loads.select("loaded_at").distinct())
+    for kept in (new, merged):
+        if kept is not None:
+            kept.unpersist()
     publish(spark, wh)
 
 

@@ -4,6 +4,7 @@ import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from data_folders import data_root
 from frames import assert_same_rows
@@ -58,3 +59,19 @@ def test_turn_moves_between_days_and_replay_changes_nothing(spark):
     table = read_table(spark, wh.path(overview.TABLE))
     assert_same_rows(table, expected, columns)
     assert {r[0] for r in table.select(FACT_PARTITION).collect()} == {datetime.date(2026, 3, 2), datetime.date(2026, 3, 5)}
+
+
+def test_an_update_works_out_each_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        seen.add(1)
+        return text
+
+    at = lambda day: datetime.datetime(2026, 3, day, tzinfo=datetime.timezone.utc)
+    row = lambda n, day: dict.fromkeys(STAGING.names) | {"run_id": str(n), "timestamp_start": at(day), "loaded_at": at(day + 1), "source_file": "f", "response": "made up"}
+    staging = spark.createDataFrame([tuple(row(n, day).values()) for day in (1, 2) for n in range(5)], STAGING)
+    wh = Warehouse(new_run_dir(spark, "overview-test"))
+    overview.update_overview(spark, staging.where("day(loaded_at) = 2"), wh)
+    overview.update_overview(spark, staging.where("day(loaded_at) = 3").withColumn("response", F.udf(counted)("response")), wh)
+    assert seen.value == 5
