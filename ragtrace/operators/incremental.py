@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragtrace.operators.common import join_on_keys
+from ragtrace.operators.common import join_few, join_on_keys
 
 LOAD = "loaded_at"
 ORD = "_load_no"
@@ -119,23 +119,14 @@ def fact_versions(accepted: Accepted, keys: Sequence[str], existing: DataFrame |
     at least every row whose key the batch writes, and every row of each day the caller
     will rewrite or re-aggregate. Rows not given are simply left alone.
     """
-    keys = list(keys)
-    # Next load that writes the same key: per (key, load) first, so a key repeated in many
-    # rows is collapsed by partial aggregation before the per-key window.
-    key_loads = accepted.rows.groupBy(*keys, ORD).agg(F.lit(1).alias("_x")).drop("_x")
-    by_key = Window.partitionBy(*keys).orderBy(ORD)
-    key_loads = key_loads.withColumn(VALID_TO, F.coalesce(F.lead(ORD).over(by_key), F.lit(NEVER)))
-    versions = join_on_keys(accepted.rows, key_loads, keys + [ORD], "inner")
-    versions = versions.withColumnRenamed(ORD, VALID_FROM).drop(LOAD)
-
+    rows = accepted.rows.withColumnRenamed(ORD, VALID_FROM).drop(LOAD)
     if existing is not None:
-        first_write = key_loads.groupBy(*keys).agg(F.min(ORD).alias(VALID_TO))
-        old = join_on_keys(existing, first_write, keys, "left").select(
-            *existing.columns,
-            F.lit(0).cast("long").alias(VALID_FROM),
-            F.coalesce(F.col(VALID_TO), F.lit(NEVER)).cast("long").alias(VALID_TO),
-        )
-        versions = old.unionByName(versions, allowMissingColumns=True)
+        rows = existing.withColumn(VALID_FROM, F.lit(0).cast("long")).unionByName(rows, allowMissingColumns=True)
+    # A row ends with the next load that writes its key. Few keys are written more than once, so
+    # only the key columns are shuffled to find them.
+    again = rows.groupBy(*keys).agg(F.collect_set(VALID_FROM).alias("_loads")).where(F.size("_loads") > 1)
+    next_load = F.array_min(F.filter("_loads", lambda load: load > F.col(VALID_FROM)))
+    versions = join_few(rows, again, keys).withColumn(VALID_TO, F.coalesce(next_load, F.lit(NEVER))).drop("_loads")
     return FactVersions(versions, accepted.marks)
 
 

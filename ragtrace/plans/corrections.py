@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragtrace.functions.columns import TURN_KEY, utc_date
-from ragtrace.operators.common import join_on_keys
+from ragtrace.operators.common import join_few, join_on_keys
 from ragtrace.plans.builds import FACT_TABLES, MART_LAYOUT, MART_TABLES, fact_from_staging, mart_from_facts
 from ragtrace.plans.maintenance import MART_SOURCES, STAGED, Change, Warehouse, finish_stopped_batch, publish, record_changes, tables
 from ragtrace.sources.retention import LOAD_DATE
@@ -54,7 +54,7 @@ def latest_rows(staging: DataFrame) -> DataFrame:
     Only keys that came in more than one load are joined back, which are few.
     """
     loads = staging.groupBy(*TURN_KEY).agg(F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
-    marked = join_on_keys(staging, loads.where("_first < _last").drop("_first"), TURN_KEY, "left")
+    marked = join_few(staging, loads.where("_first < _last").drop("_first"), TURN_KEY)
     return marked.where(F.col("_last").isNull() | (F.col("loaded_at") == F.col("_last"))).drop("_last")
 
 
@@ -71,7 +71,8 @@ def repair_from_staging(spark: SparkSession, staging: DataFrame, wh: Warehouse)
     wanted, changes = {}, {}
     for name in FACT_TABLES:
         old = read_table(spark, wh.path(name))
-        kept = join_on_keys(old, staged_keys, TURN_KEY, "left_anti")
+        gone = join_on_keys(old.select(*TURN_KEY).distinct(), staged_keys, TURN_KEY, "left_anti")
+        kept = join_few(old, gone, TURN_KEY, "left_semi")
         new = with_fact_partition(fact_from_staging(name, latest))
         # Compared, written and aggregated below.
         wanted[name] = kept.unionByName(new, allowMissingColumns=True).select(*old.columns).checkpoint(eager=True)

@@ -171,3 +171,16 @@ def test_erasure_report(spark, staged, folder):
     for name in ("daily_load", "conversation_turns", "conversation_performance_daily", "costs_per_query"):
         assert {day: n for (table, day), n in rows.items() if table == name} == changed
     assert {table for table, _ in rows} == {"daily_load", *FACT_TABLES, *MART_LAYOUT}
+
+
+def test_latest_rows_leave_staged_rows_in_place(spark):
+    """Staged rows hold whole answers; finding the few turns sent again must not shuffle them."""
+    rows = [("r", "t", 0, 1, "old"), ("r", "t", 0, 2, "new"), ("r", None, 0, 1, "only"), ("r", "u", 1, 2, "twice"), ("r", "u", 1, 2, "twice")]
+    staging = spark.createDataFrame(rows, "run_id string, thread_id string, turn_index int, loaded_at int, response string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        latest = corrections.latest_rows(staging)
+        assert "Exchange hashpartitioning" not in latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.response for r in latest.collect()) == ["new", "only", "twice", "twice"]

@@ -9,6 +9,7 @@ import load_by_load as ref
 import staged_frames as sf
 from data_folders import data_root
 from frames import assert_same_rows, rows_of
+from ragtrace.operators import incremental
 from ragtrace.operators.facts import NODE_EVAL_COLUMNS, RETRIEVED_DOC_COLUMNS, TURN_COLUMNS
 from ragtrace.operators.marts import COSTS_COLUMNS, PERFORMANCE_COLUMNS, SUCCESS_COLUMNS
 from ragtrace.plans import incremental_jobs, maintenance
@@ -144,3 +145,19 @@ def test_data_quality_checks_match_replayed_facts(spark, expected):
     assert out[("negative_latency", "conversation_turns")] == int((t[lat] < 0).any(axis=1).sum())
     assert out[("unpriced", "conversation_turns")] == int(ref.cost(t).isna().sum())
     assert out[("null_timestamp", "node_evals")] == int(e["timestamp"].isna().sum())
+
+
+def test_rows_stay_in_place_when_a_key_comes_again(spark):
+    """Facts have wide rows; a key written twice must not send all of them through a shuffle."""
+    key_rows = lambda rows: spark.createDataFrame(rows, "run_id string, text string, loaded_at int, _load_no long")
+    accepted = incremental.Accepted(key_rows([("a", "new", 1, 1), ("b", "old", 1, 1), ("b", "new", 3, 3), (None, "old", 1, 1), (None, "new", 2, 2)]), None)
+    existing = spark.createDataFrame([("a", "before"), ("c", "before")], "run_id string, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        versions = incremental.fact_versions(accepted, ["run_id"], existing).rows
+        assert "Exchange hashpartitioning" not in versions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    never = incremental.NEVER
+    expected = {("a", "before", 0, 1), ("c", "before", 0, never), ("a", "new", 1, never), ("b", "old", 1, 3), ("b", "new", 3, never), (None, "old", 1, 2), (None, "new", 2, never)}
+    assert {tuple(r) for r in versions.collect()} == expected
