@@ -152,6 +152,8 @@ def mart_change(name: str, recomputed: DataFrame, existing: DataFrame | None) ->
     recomputed = recomputed.select(*columns)
     if existing is None:
         return Change(recomputed, True)
+    # Read three times below; a mart is small, the rows it is computed from are not.
+    recomputed = recomputed.checkpoint(eager=True)
     # Dates of recomputed groups: a calendar-sized table.
     dates = recomputed.select(date_col).distinct()
     on_dates = existing.join(F.broadcast(dates), existing[date_col].eqNullSafe(dates[date_col]), "left_semi")

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import load_by_load as ref
 import staged_frames as sf
@@ -161,3 +162,18 @@ def test_rows_stay_in_place_when_a_key_comes_again(spark):
     never = incremental.NEVER
     expected = {("a", "before", 0, 1), ("c", "before", 0, never), ("a", "new", 1, never), ("b", "old", 1, 3), ("b", "new", 3, never), (None, "old", 1, 2), (None, "new", 2, never)}
     assert {tuple(r) for r in versions.collect()} == expected
+
+
+def test_refreshed_mart_groups_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(version):
+        computed.add(1)
+        return True
+
+    others = [F.lit(1).alias(c) for c in COSTS_COLUMNS if c not in ("date", "graph_version")]
+    groups = lambda n: spark.range(n).select(F.lit("2026-03-01").cast("date").alias("date"), F.col("id").cast("string").alias("graph_version"), *others)
+    change = maintenance.mart_change("costs_per_query", groups(3).where(counted("graph_version")), groups(5))
+    assert change.rows.count() == 5
+    assert computed.value == 3
